@@ -12,16 +12,17 @@ from strata.schemas import BRONZE_FIELDS, BRONZE_READ_SCHEMA
 PARTITIONS = ["year", "month", "day"]
 
 
-def write_bronze(records: DataFrame, path: str, record_col: str = "record") -> None:
+def write_bronze(records: DataFrame, path: str, record_col: str = "record", mode: str = "append") -> None:
     """Append JSON object records as one line each under their date folders.
 
     records holds record (JSON object text, one line) and year, month, day as text
     ('2024', '03', '07'). Files of earlier writes are never touched; Spark names new
-    files uniquely and commits them only when the whole job succeeds.
+    files uniquely and commits them only when the whole job succeeds. mode='overwrite'
+    replaces path, for a folder owned by one run that a retry must replace.
     """
     (
         records.select(F.col(record_col).alias("value"), *PARTITIONS)
-        .write.mode("append")
+        .write.mode(mode)
         .partitionBy(*PARTITIONS)
         .text(path)
     )
