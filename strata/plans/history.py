@@ -271,8 +271,9 @@ def scd2_history_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFra
 
     A version is a run of consecutive snapshots holding the id with the same owner and
     text; it is valid from its first snapshot's run_ts to the next snapshot's run_ts
-    (NULL when it reaches the newest snapshot). Each id holds at most one row per
-    snapshot, so the per-id window is bounded by the number of snapshots.
+    (NULL when it reaches the newest snapshot). Each window partition holds one id's
+    rows of one content, at most one per snapshot (plus exact repeats), so it stays
+    bounded by the number of snapshots.
     """
     history, runs = _silver(spark, tables_dir)
     snaps = complete_snapshots(history, runs, "silver")
@@ -285,30 +286,16 @@ def scd2_history_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFra
         F.lead(RUN_TS).over(seq).alias("next_ts"),
     )
     rows = snaps.where(F.col("id").isNotNull()).join(F.broadcast(order.drop(RUN_TS)), RUN_ID)
-    w = Window.partitionBy("id").orderBy("idx")
-    sig = F.struct("user_id", "title", "body")
-    prev_idx = F.lag("idx").over(w)
-    prev_sig = F.lag(sig).over(w)
-    starts = (
-        rows.withColumn(
-            "__start",
-            (prev_idx.isNull() | (prev_idx != F.col("idx") - 1) | ~prev_sig.eqNullSafe(sig)).cast("int"),
-        )
-        .withColumn("__version", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    versions = starts.groupBy("id", "__version").agg(
-        F.min_by(F.struct("user_id", "title", "body", RUN_TS), F.col("idx")).alias("first"),
+    # gaps and islands: within one (id, owner, title, body), consecutive snapshot numbers
+    # minus their dense rank are constant, so each constant is one version; a repeated
+    # row of a snapshot shares its rank and so its version
+    sig = ["id", "user_id", "title", "body"]
+    island = F.col("idx") - F.dense_rank().over(Window.partitionBy(*sig).orderBy("idx"))
+    versions = rows.withColumn("__island", island).groupBy(*sig, "__island").agg(
+        F.min_by(RUN_TS, F.col("idx")).alias("valid_from"),
         F.max_by(F.col("next_ts"), F.col("idx")).alias("valid_to"),
     )
-    return versions.select(
-        "id",
-        F.col("first.user_id").alias("user_id"),
-        F.col("first.title").alias("title"),
-        F.col("first.body").alias("body"),
-        F.col(f"first.{RUN_TS}").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-    )
+    return versions.select(*sig, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
 def exact_content_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,0 +1,2 @@
+SELECT max(h.run_id) AS r FROM silver_history h
+WHERE h.run_id IN (SELECT run_id FROM load_runs WHERE layer = 'silver' AND status = 'succeeded')
