@@ -11,8 +11,9 @@ Semantics, for a target table and a source batch with the same columns:
   (or dropped with null_keys='drop');
 * several source rows matching one target row fail the job, as SQL MERGE does.
 
-NULL-key rows are routed around the join: they never match, and would otherwise all
-hash to one shuffle partition.
+NULL-key rows go through the same join, where '=' never matches them; a content-hash
+salt in the join key keeps them from all hashing to one shuffle partition. The whole
+merge is one shuffle of each side on the key and one sort-merge join.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 _IN_TARGET = "__in_target"
 _IN_SOURCE = "__in_source"
 _SOURCE_ROWS = "__source_rows"
+_SALT = "__salt"
 
 DUPLICATE_SOURCE_KEY = "upsert: several source rows match one target row"
 
@@ -42,6 +44,7 @@ def upsert(
     *,
     null_keys: str = "keep",
     check_unique: bool = True,
+    salt_buckets: int = 1024,
 ) -> DataFrame:
     """Merge source into target by key and return the table afterwards (target's columns)."""
     if null_keys not in ("keep", "drop"):
@@ -52,18 +55,33 @@ def upsert(
     if unknown:
         raise ValueError(f"columns {unknown} are not in the target")
     source = source.select(*[F.col(c) for c in columns])
-    values = [c for c in columns if c not in keys]
+    if null_keys == "drop":
+        source = source.where(~_any_null(keys))
+
+    def salted(df: DataFrame) -> Column:
+        # rows with a NULL key never match; a deterministic content hash spreads them
+        # over the join's partitions instead of hashing them all to one
+        return F.when(_any_null(keys), F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(salt_buckets))).otherwise(
+            F.lit(0).cast("long")
+        )
 
-    loose = _any_null(keys)
-    t = target.where(~loose).select(
-        *keys, *[F.col(c).alias(f"__t_{c}") for c in values], F.lit(True).alias(_IN_TARGET)
+    t = target.select(
+        *[F.col(c).alias(f"__t_{c}") for c in columns],
+        salted(target).alias(f"__t{_SALT}"),
+        F.lit(True).alias(_IN_TARGET),
+    )
+    s = source.select(
+        *[F.col(c).alias(f"__s_{c}") for c in columns],
+        salted(source).alias(f"__s{_SALT}"),
+        F.lit(True).alias(_IN_SOURCE),
     )
-    s_cols = [*keys, *[F.col(c).alias(f"__s_{c}") for c in values], F.lit(True).alias(_IN_SOURCE)]
+    s_keys = [f"__s_{k}" for k in keys] + [f"__s{_SALT}"]
     if check_unique:
-        s_cols.append(F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias(_SOURCE_ROWS))
-    s = source.where(~loose).select(*s_cols)
+        s = s.withColumn(_SOURCE_ROWS, F.count(F.lit(1)).over(Window.partitionBy(*s_keys)))
 
-    joined = t.join(s, on=keys, how="full_outer")
+    cond = [F.col(f"__t_{k}") == F.col(f"__s_{k}") for k in keys]
+    cond.append(F.col(f"__t{_SALT}") == F.col(f"__s{_SALT}"))
+    joined = t.join(s, on=reduce(lambda a, b: a & b, cond), how="full_outer")
     in_t = F.col(_IN_TARGET).isNotNull()
     in_s = F.col(_IN_SOURCE).isNotNull()
     if check_unique:
@@ -74,16 +92,12 @@ def upsert(
     update = set(update_columns)
     out = []
     for c in columns:
-        if c in keys:
-            out.append(F.col(c))
-        elif c in update:
-            out.append(F.when(in_s, F.col(f"__s_{c}")).otherwise(F.col(f"__t_{c}")).alias(c))
+        tc, sc = F.col(f"__t_{c}"), F.col(f"__s_{c}")
+        if c in update:
+            out.append(F.when(in_s, sc).otherwise(tc).alias(c))
         else:
-            out.append(F.when(in_t, F.col(f"__t_{c}")).otherwise(F.col(f"__s_{c}")).alias(c))
-    result = joined.select(*out).unionByName(target.where(loose))
-    if null_keys == "keep":
-        result = result.unionByName(source.where(loose))
-    return result
+            out.append(F.when(in_t, tc).otherwise(sc).alias(c))
+    return joined.select(*out)
 
 
 def collapse_runs(
@@ -107,14 +121,13 @@ def collapse_runs(
     columns = [c for c in per_run.columns if c != run_col]
     update = [c for c in columns if c in set(update_columns)]
     first = [c for c in columns if c not in keys and c not in set(update_columns)]
-    loose = _any_null(keys)
-    keyed = per_run.where(~loose)
-    folded = keyed.groupBy(*keys).agg(
+    # a NULL key is grouped with its run, so every run keeps its own NULL-key row
+    own_run = F.when(_any_null(keys), F.col(run_col)).alias("__own_run")
+    folded = per_run.groupBy(*keys, own_run).agg(
         F.min_by(F.struct(*[F.col(c) for c in first]), F.col(run_col)).alias("__first"),
         F.max_by(F.struct(*[F.col(c) for c in update]), F.col(run_col)).alias("__last"),
     )
     picked = {k: F.col(k) for k in keys}
     picked.update({c: F.col(f"__first.{c}") for c in first})
     picked.update({c: F.col(f"__last.{c}") for c in update})
-    collapsed = folded.select(*[picked[c].alias(c) for c in columns])
-    return collapsed.unionByName(per_run.where(loose).select(*columns))
+    return folded.select(*[picked[c].alias(c) for c in columns])
