@@ -307,23 +307,20 @@ def incremental_gold_refresh(
     return upsert_gold(gold, counts)
 
 
-def replay_runs_full_reload(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
-    """Silver after replaying every feed run in order from current silver, each run
-    rereading all bronze landed up to it (the hourly full-reload job), in one pass.
+def replay_full_reload(target: DataFrame, feed: DataFrame, run_times: DataFrame) -> DataFrame:
+    """Silver after replaying every feed run in order from target, each run rereading all
+    bronze landed up to it (the hourly full-reload job), computed in one pass.
 
     For an id, run r's source row is its top row over runs <= r. The first run holding
     the id inserts it (owner and stamp of its top row in that run); every later run
     overwrites the text with the top over all rows so far, so the last run leaves the
     top over all rows, and the last run's time. A NULL id never matches: every run
     from the first one holding a NULL id adds one row, the top NULL-id row so far.
-    Written as one new snapshot.
+    run_times holds (run_id, updated_at) per run.
     """
-    feed, history, runs = _inputs(spark, tables_dir)
-    target = _current_silver(history, runs)
-    times = run_times(runs).withColumnRenamed("scheduled_at", "updated_at")
     feed_runs = feed.select(RUN_ID).distinct()
     last_run = feed_runs.agg(F.max(RUN_ID).alias(RUN_ID))
-    last_time = last_run.join(F.broadcast(times), RUN_ID).select("updated_at").first()[0]
+    last_time = last_run.join(F.broadcast(run_times), RUN_ID).select("updated_at")
 
     keyed = feed.where(F.col("id").isNotNull())
     per_run = latest_delivery(keyed, keys=(RUN_ID, "id"))
@@ -332,7 +329,7 @@ def replay_runs_full_reload(spark: SparkSession, tables_dir: str, workspace: str
     source = (
         first.select("id", "f.userId", "f._ingestion_time")
         .join(top.select("id", "title", "body"), "id")
-        .withColumn("updated_at", F.lit(last_time).cast("timestamp"))
+        .crossJoin(F.broadcast(last_time))
     )
 
     # NULL ids: every replayed run adds the top NULL-id row over the runs up to it. The
@@ -351,7 +348,7 @@ def replay_runs_full_reload(spark: SparkSession, tables_dir: str, workspace: str
             "_ingestion_time",
         ).alias("t"),
     )
-    replayed = feed_runs.join(F.broadcast(times), RUN_ID).join(ranked, RUN_ID, "left")
+    replayed = feed_runs.join(F.broadcast(run_times), RUN_ID).join(ranked, RUN_ID, "left")
     so_far = Window.orderBy(RUN_ID).rowsBetween(Window.unboundedPreceding, 0)
     best = replayed.withColumn("best", F.max("t").over(so_far)).where(F.col("best").isNotNull())
     null_rows = best.select(
@@ -362,9 +359,31 @@ def replay_runs_full_reload(spark: SparkSession, tables_dir: str, workspace: str
         F.col("best._ingestion_time").alias("_ingestion_time"),
         "updated_at",
     )
+    batch = silver_rows(source, F.col("updated_at")).unionByName(null_rows)
+    return upsert_silver(target, batch)
+
+
+def replay_runs_sequentially(target: DataFrame, feed: DataFrame, run_times: DataFrame, store: SnapshotTable) -> DataFrame:
+    """The same replay done literally: one silver run per feed run, in order, each
+    reading all bronze up to it and writing its own snapshot. Costs one job per run;
+    kept for backfills that must leave every intermediate snapshot."""
+    runs = [r[0] for r in feed.select(RUN_ID).distinct().orderBy(RUN_ID).collect()]
+    times = {r[0]: r[1] for r in run_times.collect()}
+    state = target
+    for run in runs:
+        batch = silver_batch(feed.where(F.col(RUN_ID) <= run), F.lit(times[run]).cast("timestamp"), prefer=(RUN_ID,))
+        state = store.write(upsert_silver(state, batch), run, None)
+    return state
 
-    batch = silver_rows(source.withColumnRenamed("user_id", "userId"), F.col("updated_at")).unionByName(null_rows)
-    merged = upsert_silver(target, batch)
+
+def replay_runs_full_reload(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Silver after replaying every feed run in order from current silver, each run
+    rereading all bronze landed up to it; computed in one pass (replay_full_reload)
+    and written as one new snapshot."""
+    feed, history, runs = _inputs(spark, tables_dir)
+    target = _current_silver(history, runs)
+    times = run_times(runs).withColumnRenamed("scheduled_at", "updated_at")
+    merged = replay_full_reload(target, feed, times)
     store = silver_store(spark, workspace or new_workspace(spark, "silver-replay"))
     return store.write(merged, next_run_id(runs), None)
 
