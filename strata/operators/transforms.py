@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,3 +39,26 @@ def align_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     if missing:
         raise ValueError(f"input lacks target columns {missing}")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+# Control characters removed from text: C0 controls except tab (\x09) and newline
+# (\x0A), plus DEL (\x7F).
+CONTROL_CHARS = r"[\x00-\x08\x0B-\x1F\x7F]"
+
+
+def clean_body(c: Column) -> Column:
+    """Post body with line endings normalised to \\n, control characters (other than tab
+    and newline) removed, trailing blanks cut from every line and the whole text
+    trimmed of surrounding white space. Letters, case, quotes and tabs inside lines
+    are kept; cleaning twice gives the same text."""
+    text = F.regexp_replace(c, r"\r\n?", "\n")
+    text = F.regexp_replace(text, CONTROL_CHARS, "")
+    text = F.regexp_replace(text, r"[ \t]+(?=\n)", "")
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
+def clean_title(c: Column) -> Column:
+    """Title with control characters removed, runs of white space collapsed to one space
+    and surrounding white space trimmed; case is kept."""
+    text = F.regexp_replace(c, CONTROL_CHARS, " ")
+    return F.trim(F.regexp_replace(text, r"\s+", " "))

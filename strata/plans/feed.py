@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.stamps import stamp_micros, stamp_to_timestamp, utc_date
 from strata.operators import align_to_schema, rename_columns, stamp_audit
+from strata.operators.transforms import clean_body, clean_title
 from strata.plans.stages import OWNER_RENAME, latest_delivery
 from strata.schemas import SILVER_SCHEMA
 from strata.sources.catalog import table
@@ -66,6 +67,14 @@ def read_bronze_date_range(
     return _feed(spark, tables_dir).where(folder_date_between(first_day, last_day))
 
 
+def clean_post_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed with cleaned text, as silver's load would take it: bodies with normalised
+    line endings, no control characters and no trailing blanks; titles with stray
+    white space collapsed. Every row and every other column is kept."""
+    feed = _feed(spark, tables_dir)
+    return feed.withColumns({"title": clean_title(F.col("title")), "body": clean_body(F.col("body"))})
+
+
 # ------------------------------------------------------------------ dedup and lineage
 
 

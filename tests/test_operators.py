@@ -140,3 +140,18 @@ def test_utc_text_is_independent_of_the_session_zone(spark):
     ts = datetime(2024, 3, 10, 2, 30, 0, 5, tzinfo=timezone.utc)
     df = spark.createDataFrame([(ts,)], "t timestamp")
     assert df.select(utc_text("t")).first()[0] == "2024-03-10T02:30:00.000005"
+
+
+def test_cleaning_is_idempotent_and_keeps_letters(spark):
+    from strata.operators.transforms import clean_body, clean_title
+
+    # made-up post text with a carriage return, a control character, trailing blanks and tabs
+    texts = ["  Héllo \r\nwörld\t \n\x07x\ty  ", "plain", "", None, "a\r\rb", "\n\n  \n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    once = df.select(clean_body(F.col("t")).alias("b"), clean_title(F.col("t")).alias("h"))
+    twice = once.select(clean_body(F.col("b")).alias("b"), clean_title(F.col("h")).alias("h"))
+    assert once.collect() == twice.collect()
+    got = [r.b for r in once.collect()]
+    assert got[0] == "Héllo\nwörld\nx\ty"
+    assert got[1] == "plain" and got[2] == "" and got[3] is None and got[4] == "a\n\nb" and got[5] == ""
+    assert [r.h for r in once.collect()][0] == "Héllo wörld x y"
