@@ -155,3 +155,39 @@ def test_cleaning_is_idempotent_and_keeps_letters(spark):
     assert got[0] == "Héllo\nwörld\nx\ty"
     assert got[1] == "plain" and got[2] == "" and got[3] is None and got[4] == "a\n\nb" and got[5] == ""
     assert [r.h for r in once.collect()][0] == "Héllo wörld x y"
+
+
+def test_near_duplicates_match_brute_force_pairs(spark):
+    import itertools
+
+    from strata.plans.near_duplicates import near_duplicate_groups
+
+    # made-up posts: a base text, a one-word edit, an exact copy, a chain edit, unrelated texts
+    words = [f"word{i}" for i in range(60)]
+
+    def edit(**changes):
+        return " ".join(changes.get(w, w) for w in words)
+
+    base = " ".join(words)
+    texts = {
+        1: base,
+        2: edit(word30="changed"),
+        3: base,
+        4: edit(word30="changed", word5="other"),
+        5: " ".join(f"else{i}" for i in range(60)),
+        6: "short text only",
+        7: "",
+    }
+    df = spark.createDataFrame(list(texts.items()), "id long, text string")
+    got = {r.id: r.group_id for r in near_duplicate_groups(df, "id", "text", 0.8).collect()}
+
+    def grams(t):
+        w = t.lower().split()
+        return {" ".join(w[i : i + 3]) for i in range(max(len(w) - 2, 1))} if w else set()
+
+    for x, y in itertools.combinations(texts, 2):
+        gx, gy = grams(texts[x]), grams(texts[y])
+        if gx and gy and len(gx & gy) / len(gx | gy) >= 0.8:
+            assert got.get(x) is not None and got.get(x) == got.get(y)
+    assert got[1] == got[2] == got[3] == got[4] == 1
+    assert 5 not in got and 6 not in got
