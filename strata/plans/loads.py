@@ -320,7 +320,7 @@ def replay_full_reload(target: DataFrame, feed: DataFrame, run_times: DataFrame)
     """
     feed_runs = feed.select(RUN_ID).distinct()
     last_run = feed_runs.agg(F.max(RUN_ID).alias(RUN_ID))
-    last_time = last_run.join(F.broadcast(run_times), RUN_ID).select("updated_at")
+    last_time = last_run.join(F.broadcast(run_times), RUN_ID, "left").select("updated_at")
 
     keyed = feed.where(F.col("id").isNotNull())
     per_run = latest_delivery(keyed, keys=(RUN_ID, "id"))
@@ -348,7 +348,7 @@ def replay_full_reload(target: DataFrame, feed: DataFrame, run_times: DataFrame)
             "_ingestion_time",
         ).alias("t"),
     )
-    replayed = feed_runs.join(F.broadcast(run_times), RUN_ID).join(ranked, RUN_ID, "left")
+    replayed = feed_runs.join(F.broadcast(run_times), RUN_ID, "left").join(ranked, RUN_ID, "left")
     so_far = Window.orderBy(RUN_ID).rowsBetween(Window.unboundedPreceding, 0)
     best = replayed.withColumn("best", F.max("t").over(so_far)).where(F.col("best").isNotNull())
     null_rows = best.select(

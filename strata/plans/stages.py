@@ -83,12 +83,12 @@ def load_runs_in_order(
 
     Every run is reduced to one row per id (NULL ids one group per run), stamped with
     its run's time from run_times (run_col, updated_at; one row per run, a size set by
-    the schedule and so broadcast). The runs are then folded with collapse_runs (first
+    the schedule and so broadcast; a run missing there keeps its rows, with a NULL time). The runs are then folded with collapse_runs (first
     run's owner and stamp, last run's text and time) and upserted once, which equals
     upserting them one after another.
     """
     per_run = latest_delivery(bronze, keys=(run_col, "id"))
-    per_run = rename_columns(per_run, OWNER_RENAME).join(F.broadcast(run_times), run_col)
+    per_run = rename_columns(per_run, OWNER_RENAME).join(F.broadcast(run_times), run_col, "left")
     per_run = per_run.select(*[F.col(c).cast(SILVER_SCHEMA[c].dataType) for c in SILVER_COLUMNS], run_col)
     folded = collapse_runs(per_run, SILVER_KEYS, run_col, SILVER_UPDATE_COLUMNS)
     return upsert_silver(target, folded, null_keys)
