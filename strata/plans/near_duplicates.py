@@ -18,13 +18,17 @@ from strata.sources.workspace import checkpoint_root
 
 
 def shingles(text: Column, n: int = 3) -> Column:
-    """Distinct lower-case word n-grams of a text (the whole text when shorter)."""
+    """Distinct lower-case word n-grams of a text (the whole text when shorter).
+
+    The n-grams are built by zipping n shifted slices of the word array, so the word
+    split runs a fixed number of times per text, not once per n-gram.
+    """
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    grams = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(words) - n, F.lit(0))),
-        lambda i: F.concat_ws(" ", F.slice(words, i + 1, n)),
-    )
-    return F.array_distinct(grams)
+    count = F.greatest(F.size(words) - (n - 1), F.lit(1))
+    parts = [F.slice(words, k + 1, count) for k in range(n)]
+    zipped = F.arrays_zip(*parts)
+    grams = F.transform(zipped, lambda z: F.concat_ws(" ", *[z[str(k)] for k in range(n)]))
+    return F.array_distinct(F.filter(grams, lambda g: g != F.lit("")))
 
 
 def minhash(sh: Column, hashes: int) -> Column:
