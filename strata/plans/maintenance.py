@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from strata.schemas import RUN_ID, SILVER_COLUMNS, SILVER_SCHEMA
 from strata.sources import fs
-from strata.sources.bronze import PARTITIONS, is_blank
+from strata.sources.bronze import PARTITIONS
 from strata.sources.catalog import table
 from strata.sources.tables import SnapshotTable, complete_snapshots, snapshot_rows
 from strata.sources.workspace import new_workspace
@@ -94,31 +94,45 @@ def compact_partition_dirs(spark: SparkSession, root: str) -> list[str]:
     return sorted(days)
 
 
-def compact_bronze(spark: SparkSession, root: str, files_per_day: int = 1) -> None:
-    """Rewrite each day folder's many small files into `files_per_day` larger ones.
+def compact_bronze(spark: SparkSession, root: str, files_per_day: int = 1) -> list[str]:
+    """Rewrite each day folder's many small files into about `files_per_day` larger ones,
+    keeping every non-empty line exactly once. Returns the compacted day folders.
 
-    All days are rewritten in one job into a staging folder first; only after that job
-    committed are a day's old files removed and the new ones moved in, day by day. The
-    swap of one day is not atomic for a reader listing that folder at the same moment;
-    readers that must never see a half-swapped day should read through a snapshot
-    table instead.
+    All days are rewritten in one job into a hidden staging folder under root (names
+    starting with '_' are skipped by readers) and committed; only then is each day
+    swapped: its new files are moved in, then its old files removed. Lines are read and
+    written with '\n' as the only separator, and the folder names are taken from the
+    file paths, so text and folder values stay exactly as they were.
+
+    Without a table format the swap of one day is a short sequence of file renames and
+    deletes, not one atomic step: a reader listing that folder in that moment can see
+    the day's lines twice.
     """
-    staging = f"{root}/_compact-{uuid.uuid4().hex[:8]}"
-    lines = spark.read.text(root).where(~is_blank("value"))
-    lines = lines.withColumn("__file", F.input_file_name())
+    staging = f"{root.rstrip('/')}/_compact-{uuid.uuid4().hex[:8]}"
     days = compact_partition_dirs(spark, root)
+    if not days:
+        return []
+    lines = spark.read.option("lineSep", "\n").text([f"{root}/{d}" for d in days])
+    path = F.col("_metadata.file_path")
+    folders = {p: F.regexp_extract(path, rf"/{p}=([^/]+)/", 1) for p in PARTITIONS}
+    rows = lines.where(F.col("value") != F.lit("")).select("value", *[c.alias(p) for p, c in folders.items()])
     (
-        lines.repartition(max(1, files_per_day) * max(1, len(days)), *PARTITIONS)
-        .select("value", *PARTITIONS)
+        rows.repartition(max(1, files_per_day) * len(days), *PARTITIONS)
         .write.mode("overwrite")
+        .option("lineSep", "\n")
         .partitionBy(*PARTITIONS)
         .text(staging)
     )
     for day in compact_partition_dirs(spark, staging):
         old = fs.list_files(spark, f"{root}/{day}")
-        new = fs.list_files(spark, f"{staging}/{day}")
-        for path, _, _ in new:
-            fs.rename(spark, path, f"{root}/{day}/{path.rsplit('/', 1)[1]}")
-        for path, _, _ in old:
-            fs.delete(spark, path)
+        for path_, _, _ in fs.list_files(spark, f"{staging}/{day}"):
+            fs.rename(spark, path_, f"{root}/{day}/compacted-{path_.rsplit('/', 1)[1]}")
+        for path_, _, _ in old:
+            fs.delete(spark, path_)
     fs.delete(spark, staging)
+    return days
+
+
+def read_bronze_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the bronze files under root with its date folder values."""
+    return spark.read.option("lineSep", "\n").text(root).withColumnRenamed("value", "line")

@@ -116,3 +116,22 @@ def test_snapshot_retry_and_partial_write(spark, workspace):
     assert store.complete_runs() == [0, 5, 6] and store.current().count() == 1
     assert store.as_of(ts="2024-03-01T05:30:00").select("run_id").distinct().first()[0] == 5
     assert store.expire(1) == [0, 5] and store.complete_runs() == [6]
+
+
+def test_compaction_keeps_every_line_once(spark, workspace):
+    from strata.plans.maintenance import compact_bronze, read_bronze_lines
+
+    root = f"{workspace}/bronze"
+    # made-up lines, including a repeat, a carriage return inside a line and an empty line
+    for i, chunk in enumerate([["a", "b"], ["b", "c\rd"], ["", "e"]]):
+        day = os.path.join(root, "year=2024", "month=03", f"day={5 + (i == 2):02d}")
+        os.makedirs(day, exist_ok=True)
+        with open(os.path.join(day, f"posts_{i}.json"), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(chunk) + "\n")
+    before = sorted((r.day, r.line) for r in read_bronze_lines(spark, root).where("line <> ''").collect())
+    assert compact_bronze(spark, root) == ["year=2024/month=03/day=05", "year=2024/month=03/day=06"]
+    after = sorted((r.day, r.line) for r in read_bronze_lines(spark, root).collect())
+    assert after == before == [(5, "a"), (5, "b"), (5, "b"), (5, "c\rd"), (6, "e")]
+    for d in ("day=05", "day=06"):
+        assert len(fs.list_files(spark, os.path.join(root, "year=2024", "month=03", d))) == 1
+    assert not [n for n in os.listdir(root) if n.startswith("_compact")]
