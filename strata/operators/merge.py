@@ -11,9 +11,11 @@ Semantics, for a target table and a source batch with the same columns:
   (or dropped with null_keys='drop');
 * several source rows matching one target row fail the job, as SQL MERGE does.
 
-NULL-key rows go through the same join, where '=' never matches them; a content-hash
-salt in the join key keeps them from all hashing to one shuffle partition. The whole
-merge is one shuffle of each side on the key and one sort-merge join.
+NULL-key rows go through the same join, where '=' never matches them; optionally a
+content-hash salt in the join key keeps many of them from hashing to one partition.
+The whole merge is one shuffle of each side on the key and one sort-merge join; a
+source already partitioned by the key (as deduplication leaves it) is not shuffled
+again.
 """
 
 from __future__ import annotations
@@ -44,9 +46,15 @@ def upsert(
     *,
     null_keys: str = "keep",
     check_unique: bool = True,
-    salt_buckets: int = 1024,
+    salt_null_keys: int = 0,
 ) -> DataFrame:
-    """Merge source into target by key and return the table afterwards (target's columns)."""
+    """Merge source into target by key and return the table afterwards (target's columns).
+
+    salt_null_keys > 0 spreads rows with a NULL key over that many join partitions, for
+    inputs where such rows are many; it adds the salt to the join key, so a source
+    already partitioned by the key is shuffled again. The silver and gold stages leave
+    it off: deduplication keeps one NULL-key row per run, so those rows stay few.
+    """
     if null_keys not in ("keep", "drop"):
         raise ValueError("null_keys must be 'keep' or 'drop'")
     keys = list(keys)
@@ -61,9 +69,11 @@ def upsert(
     def salted(df: DataFrame) -> Column:
         # rows with a NULL key never match; a deterministic content hash spreads them
         # over the join's partitions instead of hashing them all to one
-        return F.when(_any_null(keys), F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(salt_buckets))).otherwise(
-            F.lit(0).cast("long")
-        )
+        if salt_null_keys <= 0:
+            return F.lit(0).cast("long")
+        return F.when(
+            _any_null(keys), F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(salt_null_keys))
+        ).otherwise(F.lit(0).cast("long"))
 
     t = target.select(
         *[F.col(c).alias(f"__t_{c}") for c in columns],
@@ -75,12 +85,13 @@ def upsert(
         salted(source).alias(f"__s{_SALT}"),
         F.lit(True).alias(_IN_SOURCE),
     )
-    s_keys = [f"__s_{k}" for k in keys] + [f"__s{_SALT}"]
+    s_keys = [f"__s_{k}" for k in keys] + ([f"__s{_SALT}"] if salt_null_keys > 0 else [])
     if check_unique:
         s = s.withColumn(_SOURCE_ROWS, F.count(F.lit(1)).over(Window.partitionBy(*s_keys)))
 
     cond = [F.col(f"__t_{k}") == F.col(f"__s_{k}") for k in keys]
-    cond.append(F.col(f"__t{_SALT}") == F.col(f"__s{_SALT}"))
+    if salt_null_keys > 0:
+        cond.append(F.col(f"__t{_SALT}") == F.col(f"__s{_SALT}"))
     joined = t.join(s, on=reduce(lambda a, b: a & b, cond), how="full_outer")
     in_t = F.col(_IN_TARGET).isNotNull()
     in_s = F.col(_IN_SOURCE).isNotNull()
