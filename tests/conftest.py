@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 TABLES = ["post_feed", "bronze_lines", "api_payloads", "silver_history", "gold_history", "load_runs", "events", "documents"]
 

@@ -4,7 +4,6 @@ repeated rows and changed owners."""
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 

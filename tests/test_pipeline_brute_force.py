@@ -2,7 +2,6 @@
 whole tables (regular and odd)."""
 
 import json
-import math
 import os
 from collections import Counter, defaultdict
 from datetime import datetime, timezone

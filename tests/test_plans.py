@@ -1,9 +1,7 @@
 """Physical plans: filters reach the scan as partition filters, and no job evaluates
 Python per row."""
 
-import os
 
-from pyspark.sql import functions as F
 
 from strata.plans import bronze_audit, feed, history, loads, payloads, runs
 from strata.plans.feed import folder_date_between

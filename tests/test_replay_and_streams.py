@@ -1,6 +1,7 @@
 """One-pass replays and streams against the literal run-by-run loads, on small rows
 built here with NULL ids, repeats, late stamps and changing owners."""
 
+import os
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -85,3 +86,35 @@ def test_stream_resumes_without_repeating(spark, workspace):
     run_stream()
     assert store.complete_runs() == [1, 2]
     assert rows(store.current()) == rows(load_runs_in_order(target(spark), feed(spark), "run_id", times(spark)))
+
+
+def test_hourly_run_retry_and_failed_stage(spark, workspace):
+    import pytest
+
+    from strata.plans.loads import StageFailed, hourly_run
+
+    # made-up responses: one accepted body with a repeated id, one rejected
+    payloads = spark.createDataFrame(
+        [
+            (1, "u1", datetime(2024, 3, 5, 1, tzinfo=timezone.utc), 200, "[{\"userId\":1,\"id\":1,\"title\":\"a\"},{\"userId\":2,\"id\":1,\"title\":\"b\"},{\"userId\":3,\"id\":2}]"),
+            (2, "u2", datetime(2024, 3, 5, 1, tzinfo=timezone.utc), 500, "oops"),
+        ],
+        "fetch_id long, url string, requested_at timestamp, status int, body string",
+    )
+    ws = f"{workspace}/lake"
+    first = rows(hourly_run(spark, payloads, ws, 7, "2024-03-05T01:00:00"))
+    bronze_files = sorted(p for p, _, fs_ in os.walk(f"{ws}/bronze") for f in fs_ if f.startswith("part-"))
+    second = rows(hourly_run(spark, payloads, ws, 7, "2024-03-05T01:00:00"))
+    assert first == second
+    assert sorted(p for p, _, fs_ in os.walk(f"{ws}/bronze") for f in fs_ if f.startswith("part-")) == bronze_files
+    assert [(r.user_id, r.post_count) for r in sorted(spark.read.parquet(f"{ws}/gold/run_id=7").collect(), key=lambda r: r.user_id)] == [(2, 1), (3, 1)]
+    quarantined = spark.read.parquet(f"{ws}/quarantine").select("fetch_id", "reason").distinct().collect()
+    assert [(r.fetch_id, r.reason) for r in quarantined] == [(2, "bad_status")]
+
+    broken = spark.createDataFrame([(1,)], "unexpected int")
+    ws2 = f"{workspace}/lake2"
+    with pytest.raises(StageFailed, match="silver"):
+        hourly_run(spark, payloads, ws2, 8, "2024-03-05T02:00:00", silver_target=broken)
+    assert not os.path.exists(f"{ws2}/gold")
+    log = {(r.layer, r.status) for r in spark.read.parquet(f"{ws2}/run_log").collect()}
+    assert log == {("bronze", "succeeded"), ("silver", "failed"), ("gold", "not_run")}

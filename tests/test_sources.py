@@ -6,7 +6,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.json import payload_reason
 from strata.plans.payloads import bronze_records, classify_payloads, explode_records
 from strata.schemas import BRONZE_READ_SCHEMA, SILVER_SCHEMA
 from strata.sources import fs
