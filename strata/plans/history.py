@@ -165,6 +165,32 @@ def gold_only_users(spark: SparkSession, tables_dir: str, gold_run: int | None =
 # ------------------------------------------------------------------ data quality
 
 
+# Age buckets of silver_staleness_report: (label, lower bound in hours, upper bound).
+STALENESS_BUCKETS = [("under_1h", 0, 1), ("1h_to_1d", 1, 24), ("1d_to_7d", 24, 168), ("over_7d", 168, None)]
+
+
+def silver_staleness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long ago the posts of current silver were last delivered: rows per age bucket
+    of (snapshot run_ts - updated_at), with the oldest updated_at of each bucket.
+
+    Silver never deletes, so posts the feed stopped delivering keep an old updated_at;
+    a growing old bucket shows the feed dropping posts.
+    """
+    history, runs = _silver(spark, tables_dir)
+    run = current_state(history, runs, "silver")[0]
+    rows = history.where(F.col(RUN_ID) == F.lit(run)) if run is not None else history.where(F.lit(False))
+    hours = (F.unix_micros(RUN_TS) - F.unix_micros("updated_at")) / F.lit(3_600_000_000)
+    bucket = F.lit(None).cast("string")
+    for label, low, high in reversed(STALENESS_BUCKETS):
+        cond = hours >= low if high is None else (hours >= low) & (hours < high)
+        bucket = F.when(cond, F.lit(label)).otherwise(bucket)
+    bucket = F.when(hours < 0, F.lit("future")).otherwise(bucket)
+    return rows.groupBy(bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("updated_at").alias("oldest_updated_at")
+    )
+
+
+
 def null_key_growth_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid silver snapshot: rows, rows without id, rows without owner, distinct ids."""
     history, runs = _silver(spark, tables_dir)
