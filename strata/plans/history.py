@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.operators import count_by_key
 from strata.schemas import GOLD_COLUMNS, RUN_ID, RUN_TS, SILVER_COLUMNS
 from strata.sources.catalog import table
-from strata.sources.tables import as_of_read, complete_snapshots, current_state, snapshot_rows
+from strata.sources.tables import as_of_read, complete_snapshots, current_state, latest_run, snapshot_rows
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -162,6 +162,42 @@ def gold_only_users(spark: SparkSession, tables_dir: str, gold_run: int | None =
     return g.join(owners, "user_id", "left_anti").select(*GOLD_COLUMNS)
 
 
+# ------------------------------------------------------------------ bronze against silver
+
+
+def owner_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts whose deliveries name another owner than the one current silver keeps (the
+    upsert never changes an owner): the other owners, sorted, and how many deliveries
+    carry them. Only ids present in both silver and the feed are reported.
+
+    The feed is first counted per (id, owner), so a hot id costs one row per owner
+    before the join with silver.
+    """
+    feed = table(spark, tables_dir, "post_feed").where(F.col("id").isNotNull() & F.col("userId").isNotNull())
+    per_owner = feed.groupBy("id", "userId").agg(F.count(F.lit(1)).alias("n"))
+    silver = current_silver(spark, tables_dir).where(F.col("id").isNotNull())
+    owners = silver.select("id", F.col("user_id").alias("silver_user_id")).distinct()
+    other = per_owner.join(owners, "id").where(~F.col("userId").eqNullSafe(F.col("silver_user_id")))
+    return other.groupBy("id", "silver_user_id").agg(
+        F.sort_array(F.collect_set("userId")).alias("other_owners"),
+        F.sum("n").cast("long").alias("other_deliveries"),
+    )
+
+
+def bronze_silver_reconciliation(spark: SparkSession, tables_dir: str, up_to_run: int = 744) -> DataFrame:
+    """Post ids delivered to bronze up to a run but missing from the silver of that run
+    ('bronze_only'), and silver ids bronze does not hold up to that run ('silver_only')."""
+    history, runs = _silver(spark, tables_dir)
+    run = latest_run(complete_snapshots(history, runs, "silver"), up_to_run)
+    silver_ids = snapshot_rows(history, run).where(F.col("id").isNotNull()).select("id").distinct()
+    feed = table(spark, tables_dir, "post_feed")
+    bronze_ids = feed.where((F.col(RUN_ID) <= up_to_run) & F.col("id").isNotNull()).select("id").distinct()
+    j = bronze_ids.withColumn("b", F.lit(True)).join(silver_ids.withColumn("s", F.lit(True)), "id", "full_outer")
+    return j.where(F.col("b").isNull() | F.col("s").isNull()).select(
+        "id", F.when(F.col("s").isNull(), F.lit("bronze_only")).otherwise(F.lit("silver_only")).alias("side")
+    )
+
+
 # ------------------------------------------------------------------ data quality
 
 
