@@ -43,6 +43,7 @@ def test_dirty_lines_parse_like_the_file_reader(spark, workspace):
 
 
 def test_payload_rules(spark):
+    # made-up responses, one per acceptance rule
     bodies = [
         (1, 200, '[{"id":1,"n":{"a":[1,null]},"z":null}]', "ok", 1),
         (2, 200, '[{"id":1,"_ingestion_time":"old"}]', "ok", 1),
