@@ -27,7 +27,10 @@ def _incremental(spark: SparkSession, tables_dir: str, ws: str, with_gold: bool)
     runs = table(spark, tables_dir, "load_runs")
     initial = current_state(history, runs, "silver")[1].select(*SILVER_COLUMNS)
     times = run_times(runs).withColumnRenamed("scheduled_at", "updated_at")
-    silver = SnapshotTable(spark, f"{ws}/silver", SILVER_SCHEMA)
+    # bucketed by id: from the second micro-batch on, each merge reads the previous
+    # snapshot already partitioned by id and shuffles only the batch
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    silver = SnapshotTable(spark, f"{ws}/silver", SILVER_SCHEMA, bucket_by="id", buckets=buckets)
     gold = SnapshotTable(spark, f"{ws}/gold", GOLD_SCHEMA) if with_gold else None
     q = start_incremental_load(
         stream_table(spark, tables_dir, "post_feed"), silver, times, f"{ws}/checkpoint", initial=initial, gold=gold

@@ -13,6 +13,7 @@ read with the same rules, completeness then coming from the run log.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,12 +97,43 @@ def as_of_read(
 
 
 class SnapshotTable:
-    """A table stored as one complete Parquet snapshot per run under one path."""
+    """A table stored as one complete Parquet snapshot per run under one path.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    With bucket_by and buckets, every snapshot is written as a bucketed Parquet table
+    (hash of the key into that many files, sorted by the key) and read back through the
+    session catalog, so a merge on the key reads the current snapshot already
+    partitioned and sorted: only the incoming batch is shuffled, never the table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        bucket_by: str | None = None,
+        buckets: int = 0,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.bucket_by = bucket_by if buckets > 0 else None
+        self.buckets = buckets if bucket_by else 0
+
+    def _catalog_name(self, run_id: int) -> str:
+        digest = hashlib.sha1(self.path.encode("utf-8")).hexdigest()[:16]
+        return f"strata_{digest}_run_{run_id}"
+
+    def _register(self, run_id: int) -> str:
+        """Declare a bucketed snapshot's folder as a catalog table (no data is moved)."""
+        name = self._catalog_name(run_id)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._stored_schema().fields)
+        location = self.run_path(run_id).replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+            f"CLUSTERED BY (`{self.bucket_by}`) SORTED BY (`{self.bucket_by}`) INTO {self.buckets} BUCKETS "
+            f"LOCATION '{location}'"
+        )
+        return name
 
     # layout
     def run_path(self, run_id: int) -> str:
@@ -140,12 +172,26 @@ class SnapshotTable:
         """
         ts = timestamp_literal(run_ts) if run_ts is not None else F.lit(None).cast("timestamp")
         out = align_to_schema(df, self.schema).withColumn(RUN_TS, ts)
-        out.write.mode("overwrite").parquet(self.run_path(run_id))
+        if self.bucket_by:
+            name = self._catalog_name(run_id)
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            (
+                out.write.bucketBy(self.buckets, self.bucket_by)
+                .sortBy(self.bucket_by)
+                .mode("overwrite")
+                .option("path", self.run_path(run_id))
+                .saveAsTable(name)
+            )
+        else:
+            out.write.mode("overwrite").parquet(self.run_path(run_id))
         return self.read_run(run_id)
 
     # reading
     def read_run(self, run_id: int, keep_bookkeeping: bool = False) -> DataFrame:
-        df = self.spark.read.schema(self._stored_schema()).parquet(self.run_path(run_id))
+        if self.bucket_by:
+            df = self.spark.table(self._register(run_id))
+        else:
+            df = self.spark.read.schema(self._stored_schema()).parquet(self.run_path(run_id))
         if keep_bookkeeping:
             return df.withColumn(RUN_ID, F.lit(run_id).cast(LongType()))
         return df.drop(RUN_TS)
@@ -201,6 +247,8 @@ class SnapshotTable:
             run = int(name.split("=", 1)[1])
             if run in kept or (newest is not None and run > newest) or newest is None:
                 continue
+            if self.bucket_by:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(run)}")
             fs.delete(self.spark, self.run_path(run))
             removed.append(run)
         return sorted(removed)

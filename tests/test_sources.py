@@ -135,3 +135,28 @@ def test_compaction_keeps_every_line_once(spark, workspace):
     for d in ("day=05", "day=06"):
         assert len(fs.list_files(spark, os.path.join(root, "year=2024", "month=03", d))) == 1
     assert not [n for n in os.listdir(root) if n.startswith("_compact")]
+
+
+def test_bucketed_snapshots_merge_without_shuffling_the_table(spark, workspace):
+    from strata.plans.stages import silver_batch, upsert_silver
+
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plain = SnapshotTable(spark, f"{workspace}/plain", SILVER_SCHEMA)
+    bucketed = SnapshotTable(spark, f"{workspace}/bucketed", SILVER_SCHEMA, bucket_by="id", buckets=n)
+    base = spark.createDataFrame([(i % 7, i, f"t{i}", None, "s", None) for i in range(200)] + [(1, None, "n", None, "s", None)], SILVER_SCHEMA)
+    batch_rows = spark.createDataFrame(
+        [(i % 5, i, f"new{i}", None, "2024-03-01T00:00:00") for i in range(150, 260)] + [(2, None, "m", None, None)],
+        "userId int, id long, title string, body string, _ingestion_time string",
+    )
+    results = []
+    for store in (plain, bucketed):
+        store.write(base, 1, None)
+        store.write(base, 1, None)  # a retry replaces the snapshot
+        merged = upsert_silver(store.current(), silver_batch(batch_rows, "2024-03-02T00:00:00"))
+        results.append(sorted(map(tuple, store.write(merged, 2, None).collect()), key=str))
+    assert results[0] == results[1] and len(results[0]) == 262
+    merged = upsert_silver(bucketed.current(before=2), silver_batch(batch_rows, "2024-03-02T00:00:00"))
+    text = merged._jdf.queryExecution().executedPlan().toString()
+    target_side = text.split("SortMergeJoin")[1].split("Exchange")[0]
+    assert "Bucketed: true" in target_side
+    assert bucketed.expire(1) == [1] and bucketed.complete_runs() == [2] and bucketed.current().count() == 262
