@@ -11,7 +11,14 @@ from strata.sources.tables import SnapshotTable
 
 
 def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    spark = df.sparkSession
+    key = "spark.sql.maxMetadataStringLength"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "100000")  # print scan filters whole
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, old)
 
 
 def test_bronze_date_filter_prunes_folders(spark, workspace):
