@@ -46,9 +46,12 @@ def rollback_silver_to_run(
     return rollback(store, snapshot_rows(history, run_id).select(*SILVER_COLUMNS), new_run).select(*SILVER_COLUMNS)
 
 
-def expire_snapshots(store: SnapshotTable, keep: int) -> list[int]:
-    """Remove all but the `keep` newest complete snapshots of a store (see SnapshotTable.expire)."""
-    return store.expire(keep)
+def expire_snapshots(store: SnapshotTable, keep: int) -> DataFrame:
+    """Apply retention to a store: delete the folders of expired snapshots and return the
+    plan that was applied (run_id, complete, action), one row per snapshot folder."""
+    plan = store.expiry_plan(keep)
+    store.expire(keep)
+    return store.spark.createDataFrame(plan, "run_id long, complete boolean, action string")
 
 
 def read_evolved(

@@ -228,30 +228,44 @@ class SnapshotTable:
         return snapshot_rows(hist, run, keep_run_id=True)
 
     # retention
-    def expire(self, keep: int) -> list[int]:
-        """Delete all but the newest `keep` complete snapshots.
+    def stored_runs(self) -> list[int]:
+        """Run ids of every snapshot folder, complete or not, ascending."""
+        names = fs.list_dirs(self.spark, self.path)
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{RUN_ID}="))
+
+    def expiry_plan(self, keep: int) -> list[tuple[int, bool, str]]:
+        """(run_id, complete, 'keep' or 'expire') per stored snapshot folder.
 
-        Incomplete folders newer than the newest complete one may be a write in
-        progress and stay; older incomplete folders are removed. The current snapshot
-        is never removed, so readers always find a complete table.
+        The `keep` newest complete snapshots stay, and so does any incomplete folder
+        newer than the newest complete one (it may be a write in progress); all other
+        folders expire. The newest complete snapshot always stays.
         """
         if keep < 1:
             raise ValueError("keep at least one snapshot")
         complete = self.complete_runs()
         kept = set(complete[-keep:])
         newest = complete[-1] if complete else None
+        plan = []
+        for run in self.stored_runs():
+            done = run in set(complete)
+            stays = run in kept or (not done and (newest is None or run > newest))
+            plan.append((run, done, "keep" if stays else "expire"))
+        return plan
+
+    def expire(self, keep: int) -> list[int]:
+        """Delete the folders that expiry_plan(keep) expires; returns their run ids.
+
+        Readers always find the newest complete snapshot, which is never removed.
+        """
         removed = []
-        for name in fs.list_dirs(self.spark, self.path):
-            if not name.startswith(f"{RUN_ID}="):
-                continue
-            run = int(name.split("=", 1)[1])
-            if run in kept or (newest is not None and run > newest) or newest is None:
+        for run, _, action in self.expiry_plan(keep):
+            if action != "expire":
                 continue
             if self.bucket_by:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(run)}")
             fs.delete(self.spark, self.run_path(run))
             removed.append(run)
-        return sorted(removed)
+        return removed
 
 
 def run_id_for(ts: datetime | str, first_run_start: datetime | str, hours_per_run: int = 1) -> int:
