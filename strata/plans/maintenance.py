@@ -31,6 +31,15 @@ def rollback(store: SnapshotTable, state: DataFrame, new_run_id: int, run_ts: da
     return store.current()
 
 
+def rollback_to_run(store: SnapshotTable, run_id: int, new_run_id: int | None = None) -> DataFrame:
+    """Restore a store to its complete snapshot of run_id (failing when that snapshot is
+    not complete), written as the snapshot after the newest stored run."""
+    if run_id not in store.complete_runs():
+        raise ValueError(f"snapshot {run_id} is not complete")
+    new_run = new_run_id if new_run_id is not None else max(store.stored_runs()) + 1
+    return rollback(store, store.read_run(run_id), new_run)
+
+
 def rollback_silver_to_run(
     spark: SparkSession, tables_dir: str, run_id: int = 48, workspace: str | None = None
 ) -> DataFrame:
