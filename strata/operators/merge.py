@@ -66,25 +66,17 @@ def upsert(
     if null_keys == "drop":
         source = source.where(~_any_null(keys))
 
-    def salted(df: DataFrame) -> Column:
-        # rows with a NULL key never match; a deterministic content hash spreads them
-        # over the join's partitions instead of hashing them all to one
-        if salt_null_keys <= 0:
-            return F.lit(0).cast("long")
-        return F.when(
-            _any_null(keys), F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(salt_null_keys))
-        ).otherwise(F.lit(0).cast("long"))
-
-    t = target.select(
-        *[F.col(c).alias(f"__t_{c}") for c in columns],
-        salted(target).alias(f"__t{_SALT}"),
-        F.lit(True).alias(_IN_TARGET),
-    )
-    s = source.select(
-        *[F.col(c).alias(f"__s_{c}") for c in columns],
-        salted(source).alias(f"__s{_SALT}"),
-        F.lit(True).alias(_IN_SOURCE),
-    )
+    def side(df: DataFrame, tag: str, marker: str) -> DataFrame:
+        cols = [F.col(c).alias(f"__{tag}_{c}") for c in columns] + [F.lit(True).alias(marker)]
+        if salt_null_keys > 0:
+            # rows with a NULL key never match; a deterministic content hash spreads
+            # them over the join's partitions instead of hashing them all to one
+            salt = F.when(_any_null(keys), F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(salt_null_keys)))
+            cols.append(salt.otherwise(F.lit(0).cast("long")).alias(f"__{tag}{_SALT}"))
+        return df.select(*cols)
+
+    t = side(target, "t", _IN_TARGET)
+    s = side(source, "s", _IN_SOURCE)
     s_keys = [f"__s_{k}" for k in keys] + ([f"__s{_SALT}"] if salt_null_keys > 0 else [])
     if check_unique:
         s = s.withColumn(_SOURCE_ROWS, F.count(F.lit(1)).over(Window.partitionBy(*s_keys)))

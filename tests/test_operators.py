@@ -190,3 +190,14 @@ def test_near_duplicates_match_brute_force_pairs(spark):
             assert got.get(x) is not None and got.get(x) == got.get(y)
     assert got[1] == got[2] == got[3] == got[4] == 1
     assert 5 not in got and 6 not in got
+
+
+def test_salted_null_keys_give_the_same_table(spark):
+    target = spark.createDataFrame(
+        [(1, 1, "a", None, "x", T1)] + [(9, None, f"n{i}", None, "x", T1) for i in range(20)], SILVER_SCHEMA
+    )
+    source = spark.createDataFrame([(2, 1, "b", None, "y", T2), (3, 2, "c", None, "y", T2), (4, None, "m", None, "y", T2)], SILVER_SCHEMA)
+    plain = upsert(target, source, SILVER_KEYS, SILVER_UPDATE_COLUMNS)
+    salted = upsert(target, source, SILVER_KEYS, SILVER_UPDATE_COLUMNS, salt_null_keys=16)
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
+    assert plain.count() == 23
