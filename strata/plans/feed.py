@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.stamps import stamp_micros, stamp_to_timestamp, utc_date
@@ -222,6 +222,43 @@ def merge_source_key_check(spark: SparkSession, tables_dir: str, run_id: int = 5
     return agg.where(F.col("row_count") > 1)
 
 
+# ------------------------------------------------------------------ volume monitoring
+
+
+def feed_volume_anomalies(
+    spark: SparkSession, tables_dir: str, window_runs: int = 24, low: float = 0.5, high: float = 2.0
+) -> DataFrame:
+    """Load runs whose delivered rows fall below `low` or above `high` times the median of
+    the previous `window_runs` runs that delivered rows; runs with fewer than
+    `window_runs` earlier runs are not judged.
+
+    Rows are counted per run first, so the window holds one row per run, a size set by
+    the schedule.
+    """
+    per_run = _feed(spark, tables_dir).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
+    earlier = Window.orderBy("run_id").rowsBetween(-window_runs, -1)
+    # the trailing counts, at most window_runs of them, sorted; the median is the middle
+    # one, or the mean of the two middle ones for an even number
+    trail = F.array_sort(F.collect_list("rows").over(earlier))
+    n = F.size(trail)
+    upper = F.try_element_at(trail, (n / 2).cast("int") + 1)
+    lower = F.try_element_at(trail, ((n + 1) / 2).cast("int"))
+    judged = per_run.select(
+        "run_id",
+        "rows",
+        ((upper + lower) / F.lit(2.0)).alias("trailing_median"),
+        n.alias("__earlier"),
+    ).where(F.col("__earlier") == window_runs)
+    ratio = F.col("rows") / F.col("trailing_median")
+    flagged = judged.where((ratio < low) | (ratio > high))
+    return flagged.select(
+        "run_id",
+        "rows",
+        F.col("trailing_median").cast("double").alias("trailing_median"),
+        F.when(ratio < low, F.lit("low")).otherwise(F.lit("high")).alias("direction"),
+    )
+
+
 # ------------------------------------------------------------------ approximate monitors
 
 

@@ -159,6 +159,10 @@ def test_streaming_landing_equals_batch_ingest(spark, folder, workspace):
     assert key(stream) == key(batch)
     again = streams.streaming_bronze_landing(spark, folder, f"{workspace}/stream")  # restart: nothing new
     assert key(again) == key(batch)
+    rejected = {(r.fetch_id, r.reason) for r in payloads.validate_payloads(spark, folder).where("NOT accepted").collect()}
+    for side in ("batch", "stream"):
+        stored = spark.read.parquet(f"{workspace}/{side}/quarantine").select("fetch_id", "reason").collect()
+        assert sorted((r.fetch_id, r.reason) for r in stored) == sorted(rejected)
 
 
 def test_approximate_monitors_stay_within_bounds(spark, folder):
