@@ -52,3 +52,10 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
     return bool(fs.rename(s, d))
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths matching a glob pattern, in one listing call."""
+    fs, p = _fs_and_path(spark, pattern)
+    found = fs.globStatus(p)
+    return [st.getPath().toString() for st in found] if found is not None else []

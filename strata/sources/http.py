@@ -20,6 +20,7 @@ def fetch_json(
     body_col: str = "body",
     fetcher: Fetcher | None = None,
     timeout: float = 60.0,
+    partitions: int | None = None,
 ) -> DataFrame:
     """GET every URL of a table of URLs on the executors and add the body decoded as UTF-8.
 
@@ -27,7 +28,8 @@ def fetch_json(
     error or a reply other than 200 fails the task and so the job; callers land the
     result only after the job succeeded, so a failed fetch lands nothing. file://
     URLs have no status and count as 200. fetcher(url) -> (status, bytes) replaces
-    the HTTP client, for example to add authentication.
+    the HTTP client, for example to add authentication. partitions spreads the URLs
+    over that many tasks (requests within a task run one after another).
     """
     out_schema = StructType(list(urls.schema.fields) + [StructField(body_col, StringType())])
 
@@ -57,4 +59,6 @@ def fetch_json(
             pdf[body_col] = bodies
             yield pdf
 
+    if partitions:
+        urls = urls.repartition(partitions)
     return urls.mapInPandas(fetch_batches, out_schema)

@@ -143,14 +143,10 @@ class SnapshotTable:
         return StructType(list(self.schema.fields) + [StructField(RUN_TS, TimestampType())])
 
     def complete_runs(self) -> list[int]:
-        """Run ids whose snapshot folder holds the commit marker, ascending."""
-        runs = []
-        for name in fs.list_dirs(self.spark, self.path):
-            if name.startswith(f"{RUN_ID}="):
-                run = int(name.split("=", 1)[1])
-                if fs.exists(self.spark, f"{self.run_path(run)}/{SUCCESS_MARKER}"):
-                    runs.append(run)
-        return sorted(runs)
+        """Run ids whose snapshot folder holds the commit marker, ascending; one glob
+        listing finds every marker."""
+        markers = fs.glob(self.spark, f"{self.path}/{RUN_ID}=*/{SUCCESS_MARKER}")
+        return sorted(int(m.rsplit("/", 2)[1].split("=", 1)[1]) for m in markers)
 
     def exists(self) -> bool:
         return bool(self.complete_runs())
