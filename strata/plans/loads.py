@@ -322,14 +322,21 @@ def replay_full_reload(target: DataFrame, feed: DataFrame, run_times: DataFrame)
     last_run = feed_runs.agg(F.max(RUN_ID).alias(RUN_ID))
     last_time = last_run.join(F.broadcast(run_times), RUN_ID, "left").select("updated_at")
 
-    keyed = feed.where(F.col("id").isNotNull())
-    per_run = latest_delivery(keyed, keys=(RUN_ID, "id"))
-    first = per_run.groupBy("id").agg(F.min_by(F.struct("userId", "_ingestion_time"), F.col(RUN_ID)).alias("f"))
-    top = latest_delivery(keyed, prefer=(RUN_ID,))
-    source = (
-        first.select("id", "f.userId", "f._ingestion_time")
-        .join(top.select("id", "title", "body"), "id")
-        .crossJoin(F.broadcast(last_time))
+    # One aggregation per id picks both rows (partial before the shuffle, so a hot id
+    # costs one row per input partition). Spark orders structs field by field with NULL
+    # lowest, so max_by with these keys is the ranking: the first run's top row (run
+    # negated, then latest stamp, greater text and owner) and the top row overall
+    # (latest stamp, then higher run, greater text and owner).
+    keyed = feed.where(F.col("id").isNotNull()).withColumn("__us", stamp_micros("_ingestion_time"))
+    picks = keyed.groupBy("id").agg(
+        F.max_by(
+            F.struct("userId", "_ingestion_time"),
+            F.struct((-F.col(RUN_ID)).alias("r"), "__us", "title", "body", "userId"),
+        ).alias("f"),
+        F.max_by(F.struct("title", "body"), F.struct("__us", RUN_ID, "title", "body", "userId")).alias("t"),
+    )
+    source = picks.select("id", "f.userId", "f._ingestion_time", "t.title", "t.body").crossJoin(
+        F.broadcast(last_time)
     )
 
     # NULL ids: every replayed run adds the top NULL-id row over the runs up to it. The
