@@ -198,6 +198,29 @@ def bronze_silver_reconciliation(spark: SparkSession, tables_dir: str, up_to_run
     )
 
 
+def gold_count_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of consecutive stored gold snapshots, the owners (NULL owner left out)
+    whose post count changed, appeared or vanished: old_count is NULL for a new owner,
+    new_count NULL for one gone, to audit what each gold run altered.
+
+    Snapshots are paired with a window over their run ids (one row per snapshot, a size
+    set by the schedule); counts are compared with one full outer join per pair.
+    """
+    gold = table(spark, tables_dir, "gold_history").where(F.col("user_id").isNotNull())
+    counts = gold.groupBy(RUN_ID, "user_id").agg(F.max("post_count").alias("post_count"))
+    order = gold.select(RUN_ID).distinct()
+    pairs = order.select(F.col(RUN_ID).alias("prev_run_id"), F.lead(RUN_ID).over(Window.orderBy(RUN_ID)).alias(RUN_ID))
+    pairs = F.broadcast(pairs.where(F.col(RUN_ID).isNotNull()))
+    old = counts.join(pairs.withColumnRenamed(RUN_ID, "__next").withColumnRenamed("prev_run_id", RUN_ID), RUN_ID).select(
+        F.col("__next").alias(RUN_ID), F.col(RUN_ID).alias("prev_run_id"), "user_id", F.col("post_count").alias("old_count")
+    )
+    new = counts.join(pairs, RUN_ID).select(RUN_ID, "prev_run_id", "user_id", F.col("post_count").alias("new_count"))
+    j = old.join(new, [RUN_ID, "prev_run_id", "user_id"], "full_outer")
+    return j.where(~F.col("old_count").eqNullSafe(F.col("new_count"))).select(
+        RUN_ID, "prev_run_id", "user_id", "old_count", "new_count"
+    )
+
+
 # ------------------------------------------------------------------ data quality
 
 
