@@ -351,6 +351,43 @@ def silver_snapshot_diff(spark: SparkSession, tables_dir: str, old_run: int = 48
     return j.select("id", change.alias("change"))
 
 
+def silver_growth_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of consecutive complete silver snapshots, how many non-NULL ids were
+    inserted, deleted, updated (owner, text or first stamp changed), only restamped or
+    unchanged, as silver_snapshot_diff classifies them.
+
+    Every snapshot's rows are keyed to the pair in which they are the old or the new
+    side (a window over the snapshot run ids, a size set by the schedule), so all pairs
+    are compared in one full outer join on (pair, id).
+    """
+    history, runs = _silver(spark, tables_dir)
+    snaps = complete_snapshots(history, runs, "silver").where(F.col("id").isNotNull())
+    order = snaps.select(RUN_ID).distinct()
+    pairs = F.broadcast(
+        order.select(F.col(RUN_ID).alias("prev_run_id"), F.lead(RUN_ID).over(Window.orderBy(RUN_ID)).alias("next_run_id"))
+        .where(F.col("next_run_id").isNotNull())
+    )
+    attrs = ["user_id", "title", "body", "_ingestion_time", "updated_at"]
+    rows = snaps.select(RUN_ID, "id", F.struct(*attrs).alias("v"))
+    old = rows.join(pairs, F.col(RUN_ID) == F.col("prev_run_id")).select("next_run_id", "prev_run_id", "id", F.col("v").alias("a"))
+    new = rows.join(pairs, F.col(RUN_ID) == F.col("next_run_id")).select("next_run_id", "prev_run_id", "id", F.col("v").alias("b"))
+    j = old.join(new, ["next_run_id", "prev_run_id", "id"], "full_outer")
+    same = F.lit(True)
+    for c in attrs[:-1]:
+        same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    change = (
+        F.when(F.col("a").isNull(), F.lit("inserted"))
+        .when(F.col("b").isNull(), F.lit("deleted"))
+        .when(~same, F.lit("updated"))
+        .when(~F.col("a.updated_at").eqNullSafe(F.col("b.updated_at")), F.lit("restamped"))
+        .otherwise(F.lit("unchanged"))
+    )
+    counted = j.groupBy("next_run_id", "prev_run_id").agg(
+        *[F.count(F.when(change == k, 1)).alias(k) for k in ("inserted", "deleted", "updated", "restamped", "unchanged")]
+    )
+    return counted.select(F.col("next_run_id").alias(RUN_ID), "prev_run_id", "inserted", "deleted", "updated", "restamped", "unchanged")
+
+
 def scd2_history_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity intervals per version of each post from the valid silver snapshots.
 
