@@ -83,12 +83,14 @@ def gold_stage(
     return store.write(merged, run_id, run_ts)
 
 
-def silver_store(spark: SparkSession, workspace: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{workspace}/silver", SILVER_SCHEMA)
+def silver_store(spark: SparkSession, workspace: str, buckets: int = 0) -> SnapshotTable:
+    """The silver table under a workspace; buckets > 0 stores it bucketed by id."""
+    return SnapshotTable(spark, f"{workspace}/silver", SILVER_SCHEMA, bucket_by="id" if buckets else None, buckets=buckets)
 
 
-def gold_store(spark: SparkSession, workspace: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{workspace}/gold", GOLD_SCHEMA)
+def gold_store(spark: SparkSession, workspace: str, buckets: int = 0) -> SnapshotTable:
+    """The gold table under a workspace; buckets > 0 stores it bucketed by user_id."""
+    return SnapshotTable(spark, f"{workspace}/gold", GOLD_SCHEMA, bucket_by="user_id" if buckets else None, buckets=buckets)
 
 
 def next_run_id(load_runs: DataFrame) -> int:
@@ -410,9 +412,13 @@ def hourly_run(
     run_ts: datetime | str,
     silver_target: DataFrame | None = None,
     gold_target: DataFrame | None = None,
+    buckets: int = 0,
 ) -> DataFrame:
     """Land accepted payloads to bronze, load them into silver, then refresh gold.
 
+    With buckets > 0 the silver and gold snapshots are stored bucketed by their keys,
+    so each later run merges into its previous snapshot without shuffling it.
+
     Each stage's outcome is appended to the workspace's run log; a failing stage stops
     the later ones (gold untouched) and the run raises. Rerunning the same run id
     replaces that run's snapshots and reads the same starting state, so a retry gives
@@ -420,8 +426,8 @@ def hourly_run(
     """
     bronze_path = f"{workspace}/bronze/{RUN_ID}={run_id}"
     log_path = f"{workspace}/run_log"
-    silver = silver_store(spark, workspace)
-    gold = gold_store(spark, workspace)
+    silver = silver_store(spark, workspace, buckets)
+    gold = gold_store(spark, workspace, buckets)
 
     def now() -> datetime:
         return datetime.now(timezone.utc)

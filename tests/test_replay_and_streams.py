@@ -1,6 +1,7 @@
 """One-pass replays and streams against the literal run-by-run loads, on small rows
 built here with NULL ids, repeats, late stamps and changing owners."""
 
+import json
 import os
 from datetime import datetime, timedelta, timezone
 
@@ -118,3 +119,25 @@ def test_hourly_run_retry_and_failed_stage(spark, workspace):
     assert not os.path.exists(f"{ws2}/gold")
     log = {(r.layer, r.status) for r in spark.read.parquet(f"{ws2}/run_log").collect()}
     assert log == {("bronze", "succeeded"), ("silver", "failed"), ("gold", "not_run")}
+
+
+def test_consecutive_hourly_runs_bucketed_or_not(spark, workspace):
+    from strata.plans.loads import hourly_run
+
+    def responses(hour, ids):
+        # made-up responses of one run
+        body = json.dumps([{"userId": i % 3, "id": i, "title": f"t{i}-{hour}"} for i in ids])
+        return spark.createDataFrame(
+            [(hour, "u", datetime(2024, 3, 5, hour, tzinfo=timezone.utc), 200, body)],
+            "fetch_id long, url string, requested_at timestamp, status int, body string",
+        )
+
+    results = []
+    for buckets in (0, 4):
+        ws = f"{workspace}/lake{buckets}"
+        hourly_run(spark, responses(1, range(10)), ws, 1, "2024-03-05T01:00:00", buckets=buckets)
+        gold = hourly_run(spark, responses(2, range(5, 15)), ws, 2, "2024-03-05T02:00:00", buckets=buckets)
+        silver = spark.read.parquet(f"{ws}/silver/run_id=2").drop("run_ts")
+        results.append((rows(gold), rows(silver)))
+    assert results[0] == results[1]
+    assert len(results[0][1]) == 15
