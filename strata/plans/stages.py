@@ -13,9 +13,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.stamps import stamp_micros
 from strata.operators import (
     align_to_schema,
-    collapse_runs,
     count_by_key,
     dedup_by_key,
     latest_first,
@@ -81,17 +81,35 @@ def load_runs_in_order(
 ) -> DataFrame:
     """Silver after upserting each run's batch in run order, computed in one pass.
 
-    Every run is reduced to one row per id (NULL ids one group per run), stamped with
-    its run's time from run_times (run_col, updated_at; one row per run, a size set by
-    the schedule and so broadcast; a run missing there keeps its rows, with a NULL time). The runs are then folded with collapse_runs (first
-    run's owner and stamp, last run's text and time) and upserted once, which equals
-    upserting them one after another.
+    Run by run, a batch keeps per id its latest delivery (then greater title, body,
+    owner); an id keeps the owner and stamp of its first run's pick and takes the text
+    and time of its last run's pick (see collapse_runs). Both picks come from one
+    aggregation per id: Spark orders structs field by field with NULL lowest, so
+    max_by keyed on (run negated, stamp, title, body, owner) is the first run's pick
+    and keyed on (run, stamp, title, body, owner) the last run's. NULL ids never match:
+    each run holding them adds its own pick. Times come from run_times (run_col,
+    updated_at; one row per run, a size set by the schedule and so broadcast; a run
+    missing there keeps its rows, with a NULL time). The folded batch is upserted once,
+    which equals upserting the runs one after another.
     """
-    per_run = latest_delivery(bronze, keys=(run_col, "id"))
-    per_run = rename_columns(per_run, OWNER_RENAME).join(F.broadcast(run_times), run_col, "left")
-    per_run = per_run.select(*[F.col(c).cast(SILVER_SCHEMA[c].dataType) for c in SILVER_COLUMNS], run_col)
-    folded = collapse_runs(per_run, SILVER_KEYS, run_col, SILVER_UPDATE_COLUMNS)
-    return upsert_silver(target, folded, null_keys)
+    run = F.col(run_col)
+    rows = bronze.withColumn("__us", stamp_micros("_ingestion_time"))
+    rank = [F.col("__us"), *[F.col(c) for c in TEXT_TIEBREAKS]]
+    picks = rows.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max_by(F.struct("userId", "_ingestion_time"), F.struct((-run).alias("r"), *rank)).alias("f"),
+        F.max_by(F.struct("title", "body", run.alias("run")), F.struct(run.alias("r"), *rank)).alias("l"),
+    )
+    keyed = picks.select(
+        "id", "f.userId", "f._ingestion_time", "l.title", "l.body", F.col("l.run").alias(run_col)
+    )
+    loose = (
+        rows.where(F.col("id").isNull())
+        .groupBy(run_col)
+        .agg(F.max_by(F.struct("userId", "title", "body", "_ingestion_time"), F.struct(*rank)).alias("p"))
+        .select(F.lit(None).cast("long").alias("id"), "p.*", run_col)
+    )
+    folded = keyed.unionByName(loose).join(F.broadcast(run_times), run_col, "left")
+    return upsert_silver(target, silver_rows(folded, F.col("updated_at")), null_keys)
 
 
 def gold_counts(silver: DataFrame, calculated_at: datetime | str | None) -> DataFrame:
