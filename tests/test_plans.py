@@ -61,3 +61,22 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"bronze_to_silver_load", "silver_to_gold_refresh", "incremental_silver_load", "read_bronze_typed"} <= names
     assert len(names) >= 60
+
+
+def test_command_line_writes_a_job_result(spark, sf001, workspace):
+    from strata.__main__ import main
+
+    out = f"{workspace}/top"
+    main(["top_users_by_posts", sf001, "--out", out])
+    rows = spark.read.parquet(out).orderBy("rank").collect()
+    assert [r.rank for r in rows] == list(range(1, 11))
+    assert all(a.post_count >= b.post_count for a, b in zip(rows, rows[1:]))
+
+
+def test_recommended_settings():
+    from strata.session import recommended_settings
+
+    conf = recommended_settings(shuffle_partitions=400, advisory_mb=256)
+    assert conf["spark.sql.adaptive.enabled"] == "true"
+    assert conf["spark.sql.shuffle.partitions"] == "400"
+    assert conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "256m"
