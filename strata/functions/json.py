@@ -104,12 +104,6 @@ def line_fields(line: Column | str) -> Column:
     return F.from_json(_col(line), BRONZE_READ_SCHEMA)
 
 
-def object_keys(line: Column | str) -> Column:
-    """Top-level field names of a line holding a JSON object; NULL otherwise."""
-    v = parse_variant(line)
-    return F.when(variant_kind(v) == F.lit("OBJECT"), F.json_object_keys(_col(line)))
-
-
 def field_kind(v: Column, field: str) -> Column:
     """JSON kind of a top-level field of an object VARIANT; NULL when the field is absent."""
     return variant_kind(F.try_variant_get(v, f"$['{field}']", "variant"))
