@@ -195,3 +195,21 @@ def test_approximate_monitors_stay_within_bounds(spark, folder):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(0.01 * n, 1), (r.run_id, q, v)
+
+
+def test_owner_sketches_merge_across_runs(spark, folder):
+    from pyspark.sql import functions as F
+
+    from strata.plans.feed import id_sketches
+    from strata.sources.catalog import table
+
+    feed = table(spark, folder, "post_feed")
+    halves = [id_sketches(feed.where(cond), ["userId"]) for cond in (F.col("run_id") < 400, F.col("run_id") >= 400)]
+    merged = halves[0].unionByName(halves[1]).groupBy("userId").agg(F.hll_union_agg("ids_sketch").alias("s"))
+    got = {r.userId: r.est for r in merged.select("userId", F.hll_sketch_estimate("s").alias("est")).collect()}
+    exact = defaultdict(set)
+    for r in load(folder, "post_feed"):
+        if r["id"] is not None:
+            exact[r["userId"]].add(r["id"])
+    for user, est in got.items():
+        assert abs(est - len(exact[user])) <= max(0.25 * len(exact[user]), 5), user
