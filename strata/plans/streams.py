@@ -68,9 +68,18 @@ def streaming_bronze_landing(spark: SparkSession, tables_dir: str, workspace: st
     return spark.read.parquet(f"{ws}/manifest").select("fetch_id", "record", "year", "month", "day")
 
 
-def streaming_hourly_arrivals(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+def streaming_hourly_arrivals(
+    spark: SparkSession, tables_dir: str, workspace: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Records, distinct ids and distinct owners per UTC hour of ingestion stamp, from
-    the feed read as a stream."""
+    the feed read as a stream.
+
+    The stateful queries keep their state in state_partitions partitions (default: the
+    cluster's parallelism), fixed when a query first starts; they run in a session of
+    their own so the caller's shuffle setting is left as it is.
+    """
     ws = workspace or new_workspace(spark, "arrivals")
-    _await(start_hourly_arrivals(stream_table(spark, tables_dir, "post_feed"), f"{ws}/out", f"{ws}/checkpoint"))
+    state = spark.newSession()
+    state.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    _await(start_hourly_arrivals(stream_table(state, tables_dir, "post_feed"), f"{ws}/out", f"{ws}/checkpoint"))
     return hourly_arrivals(spark, f"{ws}/out")
