@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,14 +20,14 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spans_by_size(sizes: Iterable[int], limit: int) -> Iterator[tuple[int, int]]:
+def spans_by_size(sizes: Sequence[int], limit: int) -> Iterator[tuple[int, int]]:
     """Cut a sequence of sizes into consecutive (start, end) runs of at most `limit` in
     sum; one item larger than the limit is a run of its own."""
-    start = total = end = 0
-    for end, size in enumerate(sizes):
-        if end > start and total + size > limit:
-            yield start, end
-            start, total = end, 0
+    start = total = 0
+    for at, size in enumerate(sizes):
+        if at > start and total + size > limit:
+            yield start, at
+            start, total = at, 0
         total += size
-    if sizes:
-        yield start, end + 1
+    if len(sizes):
+        yield start, len(sizes)

@@ -151,4 +151,4 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that hold no test item; rows with a null id stay unjudged."""
     leaks = contaminated(docs, items, id_col=id_col, text_col=text_col).select(F.col(id_col).alias("leaked_id"))
-    return docs.join(leaks, F.col(id_col) == F.col("leaked_id"), "left_anti")
+    return docs.join(leaks, docs[id_col] == leaks["leaked_id"], "left_anti")

@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 
 from strata.llm.batches import read_table, spans_by_size
 
+
+class NothingToLearn(ValueError):
+    """There is no labelled text with letters."""
+
+
 _LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -171,7 +176,7 @@ def train(docs: DataFrame, text_col: str, lang_col: str, id_col: str, docs_per_l
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.col(id_col).cast("string").alias("id")).dropna()
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        raise NothingToLearn("no labelled text to learn languages from")
     chance = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, docs_per_language / n))]), F.col("lang"))
     sample = known.where(chance < share)
@@ -189,22 +194,21 @@ def train(docs: DataFrame, text_col: str, lang_col: str, id_col: str, docs_per_l
 
     counts = sample.mapInPandas(count, "lang string, gram binary, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     if not len(counts):
-        raise ValueError("no letters to learn languages from")
+        raise NothingToLearn("no letters to learn languages from")
     parts = sorted(counts.groupby("lang"), key=lambda x: x[0])
     grams = [np.frombuffer(b"".join(part["gram"]), "<u4").reshape(-1, order) for _, part in parts]
     return LanguageModel.build([lang for lang, _ in parts], grams, [part["n"].to_numpy() for _, part in parts])
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """`docs` with columns language, score, cross_entropy and rejected (replacing columns of
-    these names).
+def predictor(spark: SparkSession, model: LanguageModel):
+    """A function of a text column that gives language, score, cross_entropy and rejected.
 
     The language has the lowest cross-entropy per character, ties going to the first by name;
     score is its posterior chance against the other languages. A text is rejected when it is
     null, has no letter (language 'und', score 0), or has a cross-entropy nearer to that of
     random letters than to that of the language, with more room for short texts.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("language string, score double, cross_entropy double, rejected boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -212,8 +216,17 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
             runs = spans_by_size([len(t or "") for t in texts], 2_000_000)
             yield pd.concat([sent.value.predict(list(texts[a:b])) for a, b in runs], ignore_index=True)
 
-    found = docs.select("*", predict(F.col(text_col)).alias("_found"))
-    return found.withColumns({x: F.col("_found")[x] for x in ("language", "score", "cross_entropy", "rejected")}).drop("_found")
+    return predict
+
+
+def in_known_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> DataFrame:
+    """The rows of `docs` whose text is in one of the languages that the labelled rows among
+    them teach; a table without any labelled text is returned whole."""
+    try:
+        model = train(docs, text_col, lang_col, id_col)
+    except NothingToLearn:
+        return docs
+    return docs.where(~predictor(docs.sparkSession, model)(F.col(text_col))["rejected"])
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,5 +235,5 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = train(docs.where(~held_out), "text", "lang", "doc_id")
-    found = identify(docs.select("doc_id", "text", held_out.alias("held_out")), model)
-    return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"), "score", "cross_entropy", "rejected")
+    found = docs.select("doc_id", held_out.alias("held_out"), predictor(spark, model)(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.cross_entropy", "found.rejected")

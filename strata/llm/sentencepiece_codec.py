@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from strata.llm.batches import read_table
+from strata.llm.batches import read_table, spans_by_size
 
 SPACE = "▁"
 
@@ -240,6 +240,24 @@ def round_trip(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_co
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(digests, schema)
 
 
+def token_ids(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Training input: per row the id, n_tokens, ids (the pieces' ids) and lossless, whether
+    decoding them gives the text back."""
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = codec(model_file)
+        for batch in batches:
+            for start, end in spans_by_size([len(t or "") for t in batch["text"]], 4_000_000):
+                part = batch.iloc[start:end]
+                found = [own.encode(t).ids for t in part["text"]]
+                same = [own.decode(ids) == (t or "") for ids, t in zip(found, part["text"], strict=True)]
+                columns = {id_col: part["id"].to_numpy(), "n_tokens": [len(x) for x in found], "ids": [np.array(x, np.int32) for x in found], "lossless": same}
+                yield pd.DataFrame(columns).astype({id_col: "Int64"})
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInPandas(encoded, f"`{id_col}` long, n_tokens long, ids array<int>, lossless boolean")
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
     """Digests of every document's pieces and of the text decoded from them."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -155,6 +155,5 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     groups = simhash_groups(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     kept = saved(groups.where(F.col(id_col) == F.col("component_id")).groupBy(id_col).agg(F.count(F.lit(1)).alias("times")))
     once, again = (kept.where(x).select(F.col(id_col).alias("kept_id")) for x in ("times = 1", "times > 1"))
-    match = F.col(id_col) == F.col("kept_id")
-    repeated = docs.join(again, match, "left_semi").dropDuplicates([id_col])
-    return docs.join(once, match, "left_semi").unionByName(repeated).unionByName(docs.where(F.col(id_col).isNull()))
+    repeated = docs.join(again, docs[id_col] == again["kept_id"], "left_semi").dropDuplicates([id_col])
+    return docs.join(once, docs[id_col] == once["kept_id"], "left_semi").unionByName(repeated).unionByName(docs.where(F.col(id_col).isNull()))
