@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.batches import read_table, saved
+from strata.llm.batches import read_table, saved, spans_by_size
 
 #: Bytes that two texts have to share before their surroundings are compared.
 CORE = 64
@@ -73,15 +73,16 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         while width <= side:
             step = min(width, side + 1 - width)
             lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
-        at = np.unique(lowest & np.uint64((1 << 20) - 1)).astype(np.int64)
+        at = (lowest & np.uint64((1 << 20) - 1)).astype(np.int64)
+        at = at[np.diff(at, prepend=-1) != 0]
         start, end = np.maximum(at - side, 0), np.minimum(at + length, high - low)
         around = _hash(sums, start, end) ^ _mixed((at - start).astype(np.uint64))
         found.append((at + low, cores[at - places[0]], around))
     if not found:
         return (np.zeros(0, np.int64),) * 3
     places, cores, around = (np.concatenate(x) for x in zip(*found, strict=True))
-    places, first = np.unique(places, return_index=True)
-    return places, cores[first].view(np.int64), around[first].view(np.int64)
+    first = np.diff(places, prepend=-1) > 0  # neighbouring chunks may share an anchor
+    return places[first], cores[first].view(np.int64), around[first].view(np.int64)
 
 
 def suffix_array(text: list[int]) -> list[int]:
@@ -153,10 +154,11 @@ def suffix_array(text: list[int]) -> list[int]:
     return out[1:]
 
 
-def shared_strings(around: list[bytes], left: np.ndarray, length: int) -> list[tuple[int, int, int]]:
-    """(number, start, end) of byte ranges within the given surroundings that are covered by
-    strings of `length` bytes which another one of them has at the same distance from its core.
-    `left` holds the bytes before each core."""
+def shared_strings(around: list[bytes], left: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(numbers, starts, ends) of the given surroundings that hold strings of `length` bytes
+    which another one has at the same distance from its core, and the byte range that these
+    strings cover. `left` holds the bytes before each core. All strings of one surroundings
+    overlap in the core, so their range is unbroken."""
     side = length - CORE
     column = side // SIDE
     size, width = np.array([len(x) for x in around]), side + length
@@ -173,17 +175,19 @@ def shared_strings(around: list[bytes], left: np.ndarray, length: int) -> list[t
     # a string has four letters, so only rows with four shared ones in a row are sorted
     some = np.lib.stride_tricks.sliding_window_view(shared[:, 1:-1], SIDE, axis=1).all(axis=2).any(axis=1)
     rows = np.flatnonzero(some)
+    earliest, latest = np.full(len(around), width), np.full(len(around), -1)
     if not len(rows):
-        return []
+        return (rows,) * 3
     text = np.where(shared, names.reshape(letters.shape) + 2, 1)[rows]
     text = np.concatenate([text, np.ones((len(rows), 1), np.int64)], axis=1)
     step = text.shape[1]
     order = np.array(suffix_array(text.ravel().tolist()), np.int64)
     member, start = order // step, order % step
-    out = []
     for first in range(1, SIDE + 1):
         own = member[start == first]
         own = own[(text[own, first : first + SIDE] > 1).all(axis=1)]
+        if not len(own):
+            continue
         same = (text[own[1:], first : first + SIDE] == text[own[:-1], first : first + SIDE]).all(axis=1)
         run = np.concatenate([[0], np.cumsum(~same)])
         again = np.bincount(run)[run] > 1
@@ -194,16 +198,11 @@ def shared_strings(around: list[bytes], left: np.ndarray, length: int) -> list[t
             ends = [(sums[some, b] - sums[some, a]) * _DOWN[a] for a, b in ((begin, edges[first]), (edges[first + SIDE], begin + length))]
             keys = _mixed(_mixed(ends[0]) + np.uint64(3) * ends[1]) ^ _mixed(run[inside] + np.uint64(1))
             _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
-            out.extend((n, begin) for n in some[times[which] > 1].tolist())
-    spans: dict[int, list[list[int]]] = {}
-    for n, begin in sorted(set(out)):
-        runs = spans.setdefault(n, [])
-        begin -= int(low[n])
-        if runs and begin <= runs[-1][1]:
-            runs[-1][1] = begin + length
-        else:
-            runs.append([begin, begin + length])
-    return [(n, a, b) for n, runs in spans.items() for a, b in runs]
+            equal = some[times[which] > 1]
+            earliest[equal] = np.minimum(earliest[equal], begin)
+            latest[equal] = np.maximum(latest[equal], begin)
+    held = np.flatnonzero(latest >= 0)
+    return held, earliest[held] - low[held], latest[held] - low[held] + length
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, text_col: str = "text") -> DataFrame:
@@ -217,12 +216,12 @@ def repeated_spans(docs: DataFrame, length: int = 200, text_col: str = "text") -
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text in zip(batch["key"], batch["text"], strict=True):
-                place, core, around = anchors(text.encode(), length)
-                if len(place):
-                    yield pd.DataFrame({"key": key, "place": place, "core": core, "around": around})
+            found = [anchors(text.encode(), length) for text in batch["text"]]
+            columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[]] * 3
+            key = np.repeat(batch["key"].to_numpy(), [len(x[0]) for x in found])
+            yield pd.DataFrame({"key": key, "place": columns[0], "core": columns[1], "around": columns[2]})
 
-    found = texts.mapInPandas(joined_frames(cut), "key long, place long, core long, around long")
+    found = texts.mapInPandas(cut, "key long, place long, core long, around long")
     cores = found.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
     hits = found.join(cores, "core").groupBy("key", "place", "core", "around").agg(F.count(F.lit(1)).alias("times"))
     hits = saved(hits)
@@ -236,23 +235,6 @@ def repeated_spans(docs: DataFrame, length: int = 200, text_col: str = "text") -
     return whole.unionByName(edges)
 
 
-def joined_frames(function, rows: int = 100_000):
-    """`function` with its many small results put together into frames of about `rows` rows."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, size = [], 0
-        for frame in function(batches):
-            waiting.append(frame)
-            size += len(frame)
-            if size >= rows:
-                yield pd.concat(waiting, ignore_index=True)
-                waiting, size = [], 0
-        if waiting:
-            yield pd.concat(waiting, ignore_index=True)
-
-    return run
-
-
 def _edges(texts: DataFrame, asked: DataFrame, length: int) -> DataFrame:
     """Spans around anchors whose whole surroundings occur once while their core occurs again."""
     side = length - CORE
@@ -260,27 +242,32 @@ def _edges(texts: DataFrame, asked: DataFrame, length: int) -> DataFrame:
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text, places in zip(batch["key"], batch["text"], batch["asked"], strict=True):
-                text = text.encode()
-                rows = [(key, p["place"], p["core"], p["open"], text[max(0, p["place"] - side) : p["place"] + length]) for p in places]
+            for first, last in spans_by_size([len(x) for x in batch["asked"]], 20_000):
+                rows = []
+                for key, text, places in batch.iloc[first:last].itertuples(index=False):
+                    text = text.encode()
+                    rows += [(key, p["place"], p["core"], p["open"], text[max(0, p["place"] - side) : p["place"] + length]) for p in places]
                 yield pd.DataFrame(rows, columns=["key", "place", "core", "open", "around"])
 
+    # surroundings that stand for others may come once for every copy of their text, which
+    # changes nothing: they are repeats already
     schema = "key long, place long, core long, open boolean, around binary"
-    cut = saved(texts.join(wanted, "key").mapInPandas(joined_frames(surroundings, 20_000), schema).dropDuplicates(["key", "place"]))
+    cut = saved(texts.join(wanted, "key").select("key", "text", "asked").mapInPandas(surroundings, schema))
     sizes = saved(cut.groupBy("core").agg(F.count(F.lit(1)).alias("n")))
     total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     shards = total // SHARD + 1
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
         left = np.minimum(shard["place"].to_numpy(), side)
-        found = pd.DataFrame(shared_strings(list(shard["around"]), left, length), columns=["n", "start", "end"]).astype("int64")
-        found = found[shard["open"].to_numpy(bool)[found["n"]]]
-        base = (shard["place"].to_numpy() - left)[found["n"]]
-        return pd.DataFrame({"key": shard["key"].to_numpy()[found["n"]], "start": found["start"] + base, "end": found["end"] + base})
+        held, start, end = shared_strings(list(shard["around"]), left, length)
+        base = (shard["place"].to_numpy() - left)[held]
+        found = pd.DataFrame({"key": shard["key"].to_numpy()[held], "start": start + base, "end": end + base})
+        return found[shard["open"].to_numpy(bool)[held]]
 
-    usual = cut.join(sizes.where(F.col("n") <= SHARD).select("core"), "core").withColumn("shard", F.pmod("core", F.lit(shards)))
-    spans = usual.groupBy("shard").applyInPandas(compare, "key long, start long, end long")
-    return spans.unionByName(_common_edges(cut.join(sizes.where(F.col("n") > SHARD).select("core"), "core"), length))
+    common = sizes.where(F.col("n") > SHARD).select("core")
+    usual = cut if common.isEmpty() else cut.join(common, "core", "left_anti")
+    spans = usual.withColumn("shard", F.pmod("core", F.lit(shards))).groupBy("shard").applyInPandas(compare, "key long, start long, end long")
+    return spans.unionByName(_common_edges(cut.join(common, "core"), length))
 
 
 def _common_edges(cut: DataFrame, length: int) -> DataFrame:
@@ -290,14 +277,17 @@ def _common_edges(cut: DataFrame, length: int) -> DataFrame:
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, place, core, is_open, around in batch.itertuples(index=False):
-                start = np.arange(max(0, len(around) - length + 1))
-                sums = _prefix_sums(np.frombuffer(around, np.uint8))
-                begin = place - min(place, side)
-                yield pd.DataFrame({"key": key, "start": start + begin, "open": is_open, "hash": _hash(sums, start, start + length).view(np.int64), "core": core, "offset": start + begin - place})
-
-    rows = cut.select("key", "place", "core", "open", "around").mapInPandas(joined_frames(strings), "key long, start long, open boolean, hash long, core long, offset long")
-    same = ["core", "offset", "hash"]
+            for first, last in spans_by_size([side] * len(batch), 2_000_000):
+                found = []
+                for key, place, core, is_open, around in batch.iloc[first:last].itertuples(index=False):
+                    start = np.arange(max(0, len(around) - length + 1))
+                    hashes = _hash(_prefix_sums(np.frombuffer(around, np.uint8)), start, start + length).view(np.int64)
+                    found.append((np.full(len(start), key), start + place - min(place, side), np.full(len(start), is_open), hashes, np.full(len(start), core)))
+                columns = [np.concatenate(x) for x in zip(*found, strict=True)]
+                yield pd.DataFrame(dict(zip(["key", "start", "open", "hash", "core"], columns, strict=True)))
+
+    rows = cut.select("key", "place", "core", "open", "around").mapInPandas(strings, "key long, start long, open boolean, hash long, core long")
+    same = ["core", "hash"]
     again = rows.groupBy(*same).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     return rows.where("open").join(again, same).select("key", "start", (F.col("start") + length).alias("end"))
 
