@@ -288,7 +288,9 @@ def _common_edges(cut: DataFrame, length: int) -> DataFrame:
 
     rows = cut.select("key", "place", "core", "open", "around").mapInPandas(strings, "key long, start long, open boolean, hash long, core long")
     same = ["core", "hash"]
-    again = rows.groupBy(*same).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    # one place may lie in the surroundings of two anchors; it takes two places to repeat
+    place = F.struct("key", "start")
+    again = rows.groupBy(*same).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select(*same)
     return rows.where("open").join(again, same).select("key", "start", (F.col("start") + length).alias("end"))
 
 
