@@ -27,9 +27,33 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_json(text: Column | str) -> Column:
+    """True when the whole text is one JSON value and nothing follows it; never NULL.
+
+    Parsers stop after the first value. What may follow a value inside an array breaks an
+    object, and the reverse, so only a single value fits in both. Both checks skip over the
+    text and build no value, however large it is.
+    """
+    text = _col(text)
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
+def starts_with(text: Column | str, bracket: str) -> Column:
+    """True when the first character that is not white space is the given bracket."""
+    return F.regexp_like(_col(text), F.lit(r"^[ \t\r\n]*\%s" % bracket))
+
+
 def parse_variant(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text into a VARIANT; NULL when the text as a whole is not valid JSON."""
+    return F.when(is_json(text), F.try_parse_json(_col(text)))
+
+
+def json_elements(text: Column | str) -> Column:
+    """Elements of JSON array text as VARIANTs; NULL for any other text. Elements are parsed
+    one by one, so an array may be larger than a single VARIANT."""
+    return F.when(is_json(text) & starts_with(text, "["), F.from_json(_col(text), "array<variant>", {"allowSingleQuotes": "false"}))
 
 
 def variant_kind(v: Column | str) -> Column:
@@ -37,11 +61,6 @@ def variant_kind(v: Column | str) -> Column:
     return F.regexp_extract(F.schema_of_variant(_col(v)), r"^([A-Z_]+)", 1)
 
 
-def variant_elements(v: Column | str) -> Column:
-    """Elements of a VARIANT holding a JSON array; NULL for any other value."""
-    return F.try_variant_get(_col(v), "$", "array<variant>")
-
-
 def all_objects(elements: Column) -> Column:
     """True when every element of an array of VARIANTs is a JSON object."""
     return F.coalesce(
@@ -50,16 +69,15 @@ def all_objects(elements: Column) -> Column:
     )
 
 
-def payload_reason(status: Column | str, body: Column | str) -> Column:
-    """Why a fetched response is rejected, or 'ok': the first failing check wins."""
-    st, b = _col(status), _col(body)
-    v = parse_variant(b)
-    elements = variant_elements(v)
+def payload_reason(status: Column | str, body: Column | str, elements: Column | str) -> Column:
+    """Why a fetched response is rejected, or 'ok': the first failing check wins. `elements`
+    are those of the body by json_elements()."""
+    st, b, elements = _col(status), _col(body), _col(elements)
     return (
         F.when(st.isNull() | b.isNull(), F.lit(NO_RESPONSE))
         .when(st != F.lit(200), F.lit(BAD_STATUS))
-        .when(v.isNull(), F.lit(NOT_JSON))
-        .when(variant_kind(v) != F.lit("ARRAY"), F.lit(NOT_ARRAY))
+        .when(elements.isNull() & is_json(b) & ~starts_with(b, "["), F.lit(NOT_ARRAY))
+        .when(elements.isNull(), F.lit(NOT_JSON))
         .when(~all_objects(elements), F.lit(NON_OBJECT_ELEMENT))
         .otherwise(F.lit(OK))
     )
@@ -71,7 +89,12 @@ def array_records(body: Column | str) -> Column:
     A lone object or a non-array body gives NULL (no records); callers pass only
     accepted bodies, and an element that is not an object stops the job.
     """
-    elements = variant_elements(parse_variant(body))
+    return checked_records(json_elements(body))
+
+
+def checked_records(elements: Column | str) -> Column:
+    """The same for elements that have been parsed already."""
+    elements = _col(elements)
     return F.when(
         elements.isNull() | all_objects(elements),
         elements,
@@ -101,7 +124,8 @@ def line_fields(line: Column | str) -> Column:
     Field names match exactly; a missing, null or mistyped value is NULL; a line that
     is not a JSON object gives NULL in every field.
     """
-    return F.from_json(_col(line), BRONZE_READ_SCHEMA)
+    whole = is_json(line) & starts_with(line, "{")
+    return F.from_json(F.when(whole, _col(line)), BRONZE_READ_SCHEMA, {"allowSingleQuotes": "false"})
 
 
 def field_kind(v: Column, field: str) -> Column:

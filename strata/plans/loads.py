@@ -439,7 +439,7 @@ def hourly_run(
     done: list[str] = []
     try:
         started = now()
-        ingest_payloads(payloads, bronze_path, f"{workspace}/quarantine", timestamp_literal(run_ts), mode="overwrite")
+        ingest_payloads(payloads, bronze_path, f"{workspace}/quarantine/{RUN_ID}={run_id}", timestamp_literal(run_ts), mode="overwrite")
         record("bronze", "succeeded", started)
         done.append("bronze")
 
@@ -455,7 +455,7 @@ def hourly_run(
         return new_gold if new_gold is not None else spark.createDataFrame([], GOLD_SCHEMA)
     except Exception as exc:
         failed = next(layer for layer in ("bronze", "silver", "gold") if layer not in done)
-        record(failed, "failed", None, str(exc)[:500])
+        record(failed, "failed", None, str(exc))
         for later in ("bronze", "silver", "gold")[len(done) + 1 :]:
             record(later, "not_run", None)
         raise StageFailed(f"{failed} stage of run {run_id} failed") from exc

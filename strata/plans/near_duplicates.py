@@ -2,10 +2,10 @@
 
 Texts are cut into word 3-gram shingles; a MinHash signature estimates their Jaccard
 similarity and banding turns similar signatures into shared bucket keys. Within a
-bucket every member is linked only to the bucket's smallest id (a star, never all
-pairs), each link is kept when the exact Jaccard similarity of the two shingle sets
-reaches the threshold, and groups are the connected components of the kept links,
-found by propagating the smallest id until nothing changes.
+bucket every member is compared only with the bucket's smallest id (a star, never all
+pairs) by the exact Jaccard similarity of the two shingle sets; members below the
+threshold are compared again among themselves until none are left. Groups are the connected components of the kept links,
+found by passing on the smallest id, and the label of each label, until nothing changes.
 """
 
 from __future__ import annotations
@@ -33,7 +33,11 @@ def shingles(text: Column, n: int = 3) -> Column:
 
 def minhash(sh: Column, hashes: int) -> Column:
     """MinHash signature: for each seeded hash, the smallest hash over the shingles."""
-    return F.array(*[F.array_min(F.transform(sh, lambda s, i=i: F.xxhash64(s, F.lit(i)))) for i in range(hashes)])
+
+    def seeded(seed: int):
+        return lambda s: F.xxhash64(s, F.lit(seed))
+
+    return F.array(*[F.array_min(F.transform(sh, seeded(i))) for i in range(hashes)])
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -47,7 +51,6 @@ def near_duplicate_groups(
     threshold: float = 0.8,
     bands: int = 16,
     rows_per_band: int = 4,
-    max_rounds: int = 50,
 ) -> DataFrame:
     """(id, group_id, group_size) for every id whose text is within `threshold` Jaccard
     similarity of another id's, linked transitively; group_id is the group's smallest id."""
@@ -61,19 +64,28 @@ def near_duplicate_groups(
             for b in range(bands)
         ]
     )
-    banded = sig.select("id", F.posexplode(keys).alias("band", "bucket"))
-    reps = banded.groupBy("band", "bucket").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("n")).where("n >= 2")
-    links = banded.join(reps, ["band", "bucket"]).where(F.col("id") != F.col("rep")).select("id", "rep").distinct()
+    members = sig.select("id", F.posexplode(keys).alias("band", "bucket")).checkpoint()
     a = sh.select(F.col("id").alias("id"), F.col("sh").alias("sh_a"))
     b = sh.select(F.col("id").alias("rep"), F.col("sh").alias("sh_b"))
-    kept = links.join(a, "id").join(b, "rep").where(jaccard(F.col("sh_a"), F.col("sh_b")) >= threshold).select("id", "rep")
-    kept = kept.checkpoint()
+    kept = None
+    while True:
+        reps = members.groupBy("band", "bucket").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("n")).where("n >= 2").drop("n")
+        links = members.join(reps, ["band", "bucket"]).where(F.col("id") != F.col("rep")).checkpoint()
+        if links.isEmpty():
+            break
+        pairs = links.select("id", "rep").distinct().join(a, "id").join(b, "rep")
+        similar = pairs.where(jaccard(F.col("sh_a"), F.col("sh_b")) >= threshold).select("id", "rep").checkpoint()
+        kept = similar if kept is None else kept.unionByName(similar)
+        members = links.join(similar, ["id", "rep"], "left_anti").select("id", "band", "bucket")
+    kept = (sig.select("id", F.col("id").alias("rep")).limit(0) if kept is None else kept.distinct()).checkpoint()
 
     edges = kept.unionByName(kept.select(F.col("rep").alias("id"), F.col("id").alias("rep")))
     labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         pushed = edges.join(labels.withColumnRenamed("id", "rep"), "rep").select("id", "label")
-        new = labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+        low = labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+        further = low.select(F.col("id").alias("label"), F.col("label").alias("next"))
+        new = low.join(further, "label").select("id", F.least("label", "next").alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if not changed:

@@ -58,9 +58,9 @@ def read_bronze(
 
 
 def is_blank(line: Column | str) -> Column:
-    """A line holding nothing but white space."""
+    """An empty line. One of white space is not empty, but no JSON either."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.trim(c) == F.lit("")
+    return c == F.lit("")
 
 
 def parse_bronze_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

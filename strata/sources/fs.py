@@ -39,6 +39,12 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return out
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it."""
+    fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p)
+
+
 def delete(spark: SparkSession, path: str) -> bool:
     """Recursively delete path (only paths this library created)."""
     fs, p = _fs_and_path(spark, path)

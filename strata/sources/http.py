@@ -28,8 +28,8 @@ def fetch_json(
     error or a reply other than 200 fails the task and so the job; callers land the
     result only after the job succeeded, so a failed fetch lands nothing. file://
     URLs have no status and count as 200. fetcher(url) -> (status, bytes) replaces
-    the HTTP client, for example to add authentication. partitions spreads the URLs
-    over that many tasks (requests within a task run one after another).
+    the HTTP client, for example to add authentication. The URLs are spread over `partitions`
+    tasks, by default one per core (requests within a task run one after another).
     """
     out_schema = StructType(list(urls.schema.fields) + [StructField(body_col, StringType())])
 
@@ -46,7 +46,7 @@ def fetch_json(
 
         get = fetcher or default_fetch
         for pdf in batches:
-            bodies = []
+            done, bodies = 0, []
             for url in pdf[url_col]:
                 try:
                     status, data = get(url)
@@ -55,10 +55,10 @@ def fetch_json(
                 if status != 200:
                     raise FetchError(f"request to {url} answered {status}")
                 bodies.append(data.decode("utf-8"))
-            pdf = pdf.copy()
-            pdf[body_col] = bodies
-            yield pdf
+                if len(bodies) == 16:  # hold no more than a few bodies at once
+                    yield pdf.iloc[done : done + 16].assign(**{body_col: bodies})
+                    done, bodies = done + 16, []
+            yield pdf.iloc[done:].assign(**{body_col: bodies})
 
-    if partitions:
-        urls = urls.repartition(partitions)
-    return urls.mapInPandas(fetch_batches, out_schema)
+    tasks = partitions or urls.sparkSession.sparkContext.defaultParallelism
+    return urls.repartition(tasks).mapInPandas(fetch_batches, out_schema)

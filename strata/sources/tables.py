@@ -117,7 +117,16 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.bucket_by = bucket_by if buckets > 0 else None
-        self.buckets = buckets if bucket_by else 0
+        self.buckets = self._settled_buckets(buckets) if self.bucket_by else 0
+
+    def _settled_buckets(self, wanted: int) -> int:
+        """The bucket count the table was created with; `wanted` settles it for a new table.
+        Snapshots are read by their bucket files, so the count can't change afterwards."""
+        settled = fs.glob(self.spark, f"{self.path}/_buckets=*")
+        if settled:
+            return int(settled[0].rsplit("=", 1)[1])
+        fs.make_dir(self.spark, f"{self.path}/_buckets={wanted}")
+        return wanted
 
     def _catalog_name(self, run_id: int) -> str:
         digest = hashlib.sha1(self.path.encode("utf-8")).hexdigest()[:16]
@@ -259,6 +268,8 @@ class SnapshotTable:
                 continue
             if self.bucket_by:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(run)}")
+            # without its marker a half-deleted snapshot can't pass for a complete one
+            fs.delete(self.spark, f"{self.run_path(run)}/{SUCCESS_MARKER}")
             fs.delete(self.spark, self.run_path(run))
             removed.append(run)
         return removed
