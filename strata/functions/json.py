@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.schemas import BRONZE_READ_SCHEMA
 
@@ -118,14 +119,14 @@ def set_field(record: Column, field: str, value_text: Column) -> Column:
     return F.to_json(F.map_concat(kept, F.create_map(F.lit(field), new_value)))
 
 
-def line_fields(line: Column | str) -> Column:
-    """Read a bronze line with the fixed five-field schema.
+def line_fields(line: Column | str, schema: StructType = BRONZE_READ_SCHEMA) -> Column:
+    """Read a bronze line with a fixed schema, the five known fields by default.
 
     Field names match exactly; a missing, null or mistyped value is NULL; a line that
     is not a JSON object gives NULL in every field.
     """
     whole = is_json(line) & starts_with(line, "{")
-    return F.from_json(F.when(whole, _col(line)), BRONZE_READ_SCHEMA, {"allowSingleQuotes": "false"})
+    return F.from_json(F.when(whole, _col(line)), schema, {"allowSingleQuotes": "false"})
 
 
 def field_kind(v: Column, field: str) -> Column:

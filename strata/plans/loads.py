@@ -10,13 +10,16 @@ session's checkpoint folder unless given one.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.json import line_fields
 from strata.functions.stamps import stamp_micros, timestamp_literal
 from strata.operators import guard_non_empty
-from strata.plans.payloads import ingest_payloads
+from strata.plans.bronze_audit import QUARANTINE_SCHEMA, readable_keys, split_lines
+from strata.plans.payloads import classify_payloads, ingest_payloads
 from strata.plans.stages import (
     gold_counts,
     latest_delivery,
@@ -34,7 +37,7 @@ from strata.schemas import (
 )
 from strata.sources.bronze import parse_bronze_lines, read_bronze
 from strata.sources.catalog import table
-from strata.sources.runlog import run_times, stage_record
+from strata.sources.runlog import LAYERS, run_times, stage_record
 from strata.sources.tables import SnapshotTable, current_state, snapshot_rows
 from strata.sources.workspace import new_workspace
 
@@ -419,44 +422,48 @@ def hourly_run(
     With buckets > 0 the silver and gold snapshots are stored bucketed by their keys,
     so each later run merges into its previous snapshot without shuffling it.
 
-    Each stage's outcome is appended to the workspace's run log; a failing stage stops
-    the later ones (gold untouched) and the run raises. Rerunning the same run id
-    replaces that run's snapshots and reads the same starting state, so a retry gives
-    the same tables; bronze files of a failed attempt are replaced by the retry's.
+    Each stage's outcome is kept in the workspace's run log, with the rows it read and
+    wrote; a failing stage stops the later ones (gold untouched) and the run raises.
+    Rerunning the same run id replaces that run's snapshots and log rows and reads the same
+    starting state, so a retry gives the same tables; bronze files of a failed attempt are
+    replaced by the retry's.
     """
     bronze_path = f"{workspace}/bronze/{RUN_ID}={run_id}"
-    log_path = f"{workspace}/run_log"
     silver = silver_store(spark, workspace, buckets)
     gold = gold_store(spark, workspace, buckets)
+    log: list[DataFrame] = []
 
     def now() -> datetime:
         return datetime.now(timezone.utc)
 
-    def record(layer: str, status: str, started: datetime | None, error: str | None = None) -> None:
-        row = stage_record(spark, run_id, layer, run_ts, started, now(), status, error)
-        row.write.mode("append").parquet(log_path)
+    def record(layer: str, status: str, started: datetime | None, error: str | None = None, read: int | None = None, written: int | None = None) -> None:
+        log.append(stage_record(spark, run_id, layer, run_ts, started, now(), status, error, read, written).drop(RUN_ID))
+        reduce(DataFrame.unionByName, log).coalesce(1).write.mode("overwrite").parquet(f"{workspace}/run_log/{RUN_ID}={run_id}")
 
     done: list[str] = []
     try:
         started = now()
         ingest_payloads(payloads, bronze_path, f"{workspace}/quarantine/{RUN_ID}={run_id}", timestamp_literal(run_ts), mode="overwrite")
-        record("bronze", "succeeded", started)
+        accepted = classify_payloads(payloads).agg(F.coalesce(F.sum("record_count"), F.lit(0))).first()[0]
+        bronze = read_bronze(spark, bronze_path, BRONZE_READ_SCHEMA)
+        landed = bronze.count()
+        record("bronze", "succeeded", started, read=accepted, written=landed)
         done.append("bronze")
 
         started = now()
-        bronze = read_bronze(spark, bronze_path, BRONZE_READ_SCHEMA)
         new_silver = silver_stage(bronze, silver, run_id, run_ts, target=silver_target)
-        record("silver", "succeeded", started)
+        posts = new_silver.count()
+        record("silver", "succeeded", started, read=landed, written=posts)
         done.append("silver")
 
         started = now()
         new_gold = gold_stage(new_silver, gold, run_id, run_ts, target=gold_target)
-        record("gold", "succeeded", started)
+        record("gold", "succeeded", started, read=posts, written=new_gold.count() if posts else 0)
         return new_gold if new_gold is not None else spark.createDataFrame([], GOLD_SCHEMA)
     except Exception as exc:
-        failed = next(layer for layer in ("bronze", "silver", "gold") if layer not in done)
+        failed = next(layer for layer in LAYERS if layer not in done)
         record(failed, "failed", None, str(exc))
-        for later in ("bronze", "silver", "gold")[len(done) + 1 :]:
+        for later in LAYERS[len(done) + 1 :]:
             record(later, "not_run", None)
         raise StageFailed(f"{failed} stage of run {run_id} failed") from exc
 
@@ -483,3 +490,79 @@ def hourly_end_to_end_run(
         silver_target=_current_silver(history, runs),
         gold_target=_latest_gold(gold_history),
     )
+
+
+def hourly_run_log(
+    spark: SparkSession,
+    tables_dir: str,
+    run_ts: datetime | str = DEFAULT_RUN_TS,
+    workspace: str | None = None,
+) -> DataFrame:
+    """The same run, reported from its log: per stage the status and the rows it read and
+    wrote. A failed run is reported too."""
+    ws = workspace or new_workspace(spark, "hourly-log")
+    run_id = next_run_id(table(spark, tables_dir, "load_runs"))
+    try:
+        hourly_end_to_end_run(spark, tables_dir, run_ts, ws)
+    except StageFailed:
+        pass  # the log tells which stage failed, and why
+    log = spark.read.parquet(f"{ws}/run_log").where(F.col(RUN_ID) == run_id)
+    return log.select("layer", F.col("scheduled_at").alias("run_at"), "status", "rows_read", "rows_written")
+
+
+# ------------------------------------------------------------------ recovery
+
+
+def rebuild_from_files(
+    spark: SparkSession,
+    bronze_path: str,
+    run_ts: datetime | str = DEFAULT_RUN_TS,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Rebuild silver and gold after their loss from every landed bronze file, and return
+    silver: per id the latest stamped record. Running it again changes no row that has an id."""
+    ws = workspace or new_workspace(spark, "rebuild")
+    silver = silver_store(spark, ws)
+    run_id = (silver.latest_run() or 0) + 1
+    rebuilt = silver_load_from_files(spark, bronze_path, silver, run_id, run_ts)
+    gold_stage(rebuilt.where("id is not null"), gold_store(spark, ws), run_id, run_ts)
+    return rebuilt
+
+
+def replay_quarantine(
+    quarantine: SnapshotTable,
+    silver: SnapshotTable,
+    run_id: int,
+    run_ts: datetime | str,
+    target: DataFrame | None = None,
+) -> DataFrame:
+    """Load the quarantined lines whose post id and owner can be read after all into silver.
+
+    Returns every line that was in quarantine with replayed, id and user_id. Lines that can't
+    be read stay in quarantine, as its snapshot of this run; replayed ones are gone from it, so
+    a later replay doesn't load them again. A retry of the same run starts from the same state.
+    """
+    lines = quarantine.current(before=run_id)
+    read = lines.withColumns(readable_keys("line"))
+    batch = read.where("replayed").withColumn("__fields", line_fields("line"))
+    posts = batch.select(F.col("user_id").alias("userId"), "id", "__fields.title", "__fields.body", "__fields._ingestion_time", "landed_at")
+    silver_stage(posts, silver, run_id, run_ts, target=target, prefer=("landed_at",))
+    quarantine.write(read.where("not replayed").select(*lines.columns), run_id, run_ts)
+    return read.select("path", "line_no", "replayed", "id", "user_id")
+
+
+def replay_quarantined_lines(
+    spark: SparkSession,
+    tables_dir: str,
+    run_ts: datetime | str = DEFAULT_RUN_TS,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Quarantine the bad landed lines, then replay into current silver those whose post id and
+    owner are only written in an unusual way or whose other fields are at fault."""
+    ws = workspace or new_workspace(spark, "replay-quarantine")
+    runs = table(spark, tables_dir, "load_runs")
+    run_id = next_run_id(runs)
+    quarantine = SnapshotTable(spark, f"{ws}/quarantine", QUARANTINE_SCHEMA)
+    quarantine.write(split_lines(table(spark, tables_dir, "bronze_lines"))[1], run_id - 1, run_ts)
+    current = _current_silver(table(spark, tables_dir, "silver_history"), runs)
+    return replay_quarantine(quarantine, silver_store(spark, ws), run_id, run_ts, target=current)

@@ -106,9 +106,10 @@ def compact_partition_dirs(spark: SparkSession, root: str) -> list[str]:
     return sorted(days)
 
 
-def compact_bronze(spark: SparkSession, root: str, files_per_day: int = 1) -> list[str]:
-    """Rewrite each day folder's many small files into about `files_per_day` larger ones,
-    keeping every non-empty line exactly once. Returns the compacted day folders.
+def compact_bronze(spark: SparkSession, root: str) -> list[str]:
+    """Rewrite each day folder's many small files into few larger ones, keeping every
+    non-empty line exactly once. Returns the compacted day folders. Adaptive execution splits
+    a large day into several files of its advisory partition size.
 
     All days are rewritten in one job into a hidden staging folder under root (names
     starting with '_' are skipped by readers) and committed; only then is each day
@@ -129,7 +130,7 @@ def compact_bronze(spark: SparkSession, root: str, files_per_day: int = 1) -> li
     folders = {p: F.regexp_extract(path, rf"/{p}=([^/]+)/", 1) for p in PARTITIONS}
     rows = lines.where(F.col("value") != F.lit("")).select("value", *[c.alias(p) for p, c in folders.items()])
     (
-        rows.repartition(max(1, files_per_day) * len(days), *PARTITIONS)
+        rows.hint("rebalance", *PARTITIONS)
         .write.mode("overwrite")
         .option("lineSep", "\n")
         .partitionBy(*PARTITIONS)
@@ -138,7 +139,9 @@ def compact_bronze(spark: SparkSession, root: str, files_per_day: int = 1) -> li
     for day in compact_partition_dirs(spark, staging):
         old = fs.list_files(spark, f"{root}/{day}")
         for path_, _, _ in fs.list_files(spark, f"{staging}/{day}"):
-            fs.rename(spark, path_, f"{root}/{day}/compacted-{path_.rsplit('/', 1)[1]}")
+            target = f"{root}/{day}/compacted-{path_.rsplit('/', 1)[1]}"
+            if not fs.rename(spark, path_, target):
+                raise OSError(f"could not move {path_} to {target}; the day's old files are all kept")
         for path_, _, _ in old:
             fs.delete(spark, path_)
     fs.delete(spark, staging)

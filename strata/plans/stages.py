@@ -34,8 +34,8 @@ from strata.schemas import (
 )
 
 # Tie-breaks after the stamp when several deliveries of an id compete: greater title,
-# then body, then owner, NULL lowest.
-TEXT_TIEBREAKS = ("title", "body", "userId")
+# then body, then owner, then the stamp as written, NULL lowest.
+TEXT_TIEBREAKS = ("title", "body", "userId", "_ingestion_time")
 OWNER_RENAME = {"userId": "user_id"}
 
 

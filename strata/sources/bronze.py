@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from strata.functions.json import line_fields
 from strata.schemas import BRONZE_FIELDS, BRONZE_READ_SCHEMA
@@ -42,19 +42,20 @@ def read_bronze(
 ) -> DataFrame:
     """Read every landed file with a fixed schema (no inference) plus the date folders.
 
-    Unknown fields are dropped; a missing, null or mistyped field is NULL; a malformed
-    line gives a row of NULLs; blank lines give no row. Filters on year, month and day
-    prune folders before any file is opened. With with_file, the file path and its
-    modification time are added from the scan's metadata.
+    Unknown fields are dropped; a missing, null or mistyped field is NULL; a line that as a
+    whole is not one JSON object gives a row of NULLs; empty lines give no row. Filters on
+    year, month and day prune folders before any file is opened. With with_file, the file
+    path and its modification time are added from the scan's metadata.
     """
-    part_type = StringType() if partitions_as_text else IntegerType()
-    full = StructType(list(schema.fields) + [StructField(p, part_type) for p in PARTITIONS])
-    df = spark.read.schema(full).option("mode", "PERMISSIVE").json(path)
-    if with_file:
-        df = df.withColumn("file_path", F.col("_metadata.file_path")).withColumn(
-            "file_modified_at", F.col("_metadata.file_modification_time")
-        )
-    return df
+    lines = spark.read.option("lineSep", "\n").text(path)
+
+    def folder(name: str) -> Column:
+        value = (F.col(name) if name in lines.columns else F.lit(None)).cast("int")
+        return (F.lpad(value.cast("string"), 4 if name == "year" else 2, "0") if partitions_as_text else value).alias(name)
+
+    found = [F.col("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("file_modified_at")] if with_file else []
+    rows = lines.where(~is_blank("value")).select(line_fields("value", schema).alias("__fields"), *map(folder, PARTITIONS), *found)
+    return rows.select("__fields.*", *[c for c in rows.columns if c != "__fields"])
 
 
 def is_blank(line: Column | str) -> Column:

@@ -26,6 +26,8 @@ RUN_LOG_SCHEMA = StructType(
         StructField("finished_at", TimestampType()),
         StructField("status", StringType()),
         StructField("error", StringType()),
+        StructField("rows_read", LongType()),
+        StructField("rows_written", LongType()),
     ]
 )
 
@@ -59,8 +61,10 @@ def stage_record(
     finished_at: datetime | str | None,
     status: str,
     error: str | None = None,
+    rows_read: int | None = None,
+    rows_written: int | None = None,
 ) -> DataFrame:
-    """One run-log row for a stage, to append to the log."""
+    """One run-log row for a stage, with the rows it read and wrote if it succeeded."""
     def ts(v):
         return timestamp_literal(v) if v is not None else F.lit(None).cast("timestamp")
 
@@ -72,4 +76,6 @@ def stage_record(
         ts(finished_at).alias("finished_at"),
         F.lit(status).alias("status"),
         F.lit(error).cast("string").alias("error"),
+        F.lit(rows_read).cast("long").alias("rows_read"),
+        F.lit(rows_written).cast("long").alias("rows_written"),
     )

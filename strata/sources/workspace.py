@@ -1,7 +1,7 @@
 """Where jobs keep the tables they write when the caller gives no location.
 
 The cluster names shared storage in spark.checkpoint.dir; it is read from the session.
-Only when it is unset (a local session) is a fresh local folder taken and set.
+Only when it is unset in a local session is a fresh local folder taken and set; a cluster must name one.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="strata-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.functions.stamps import utc_text
 from strata.plans.stages import gold_counts, load_runs_in_order
 from strata.schemas import RUN_ID, SILVER_SCHEMA
 from strata.sources.tables import SnapshotTable
@@ -53,7 +54,7 @@ def start_incremental_load(
         new_silver = silver.write(merged, run, None)
         if gold is not None:
             last = batch.agg(F.max(RUN_ID)).first()[0]
-            when = run_times.where(F.col(RUN_ID) == F.lit(last)).select("updated_at").first()
+            when = run_times.where(F.col(RUN_ID) == F.lit(last)).select(utc_text("updated_at")).first()
             gold.write(gold_counts(new_silver, None if when is None else when[0]), run, None)
 
     writer = bronze_stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
