@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.json import line_fields
+from strata.functions.json import line_fields, parse_variant
 from strata.functions.stamps import stamp_micros, timestamp_literal
 from strata.operators import guard_non_empty
 from strata.plans.bronze_audit import QUARANTINE_SCHEMA, readable_keys, split_lines
@@ -39,7 +39,7 @@ from strata.sources.bronze import parse_bronze_lines, read_bronze
 from strata.sources.catalog import table
 from strata.sources.runlog import LAYERS, run_times, stage_record
 from strata.sources.tables import SnapshotTable, current_state, snapshot_rows
-from strata.sources.workspace import new_workspace
+from strata.sources.workspace import checkpoint_root, new_workspace
 
 DEFAULT_RUN_TS = "2024-04-01T00:00:00"
 
@@ -542,8 +542,10 @@ def replay_quarantine(
     be read stay in quarantine, as its snapshot of this run; replayed ones are gone from it, so
     a later replay doesn't load them again. A retry of the same run starts from the same state.
     """
+    checkpoint_root(silver.spark)
     lines = quarantine.current(before=run_id)
-    read = lines.withColumns(readable_keys("line"))
+    # parsed once for silver, the quarantine and the report
+    read = lines.withColumn("__value", parse_variant("line")).withColumns(readable_keys(F.col("__value"))).drop("__value").checkpoint()
     batch = read.where("replayed").withColumn("__fields", line_fields("line"))
     posts = batch.select(F.col("user_id").alias("userId"), "id", "__fields.title", "__fields.body", "__fields._ingestion_time", "landed_at")
     silver_stage(posts, silver, run_id, run_ts, target=target, prefer=("landed_at",))
