@@ -4,7 +4,8 @@ Vectors are centred, rotated so that the signs of their coordinates lose little,
 to these signs. The codes are cut into substrings, each with an index of its own. If two codes
 differ in at most r bits, they differ in at most r/m (rounded down) bits of one of m substrings,
 so probing every substring with that many flips finds all codes within r. Those are ranked by
-the original vectors.
+the original vectors. The score of the k-th bounds the bits in which a nearer vector can differ;
+a query searched less far than that is searched again, so no neighbour is missed.
 """
 
 from __future__ import annotations
@@ -43,9 +44,13 @@ class BinaryCodes:
             turn = (left @ right).T
         return cls(centre, axes[:bits].T @ turn)
 
+    def places(self, vectors: np.ndarray) -> np.ndarray:
+        """The rotated coordinates of vectors, made unit length first."""
+        return (vectors / np.linalg.norm(vectors, axis=1)[:, None] - self.centre) @ self.rotation
+
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         """One row of bits per vector."""
-        return (vectors - self.centre) @ self.rotation > 0
+        return self.places(vectors) > 0
 
 
 class CodeIndex:
@@ -63,10 +68,13 @@ class CodeIndex:
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """Numbers of all codes that differ from `code` in at most `radius` bits."""
         flips, seen = radius // len(self.parts), np.zeros(len(self.codes), bool)
-        for part, (order, starts) in zip(self.parts, self.lists, strict=True):
-            value = int(code[part] @ (1 << np.arange(len(part))))
-            for probe in value ^ _flips(len(part), min(flips, len(part))):
-                seen[order[starts[probe] : starts[probe + 1]]] = True
+        if 2 * flips >= len(self.parts[0]):  # most values would be probed: comparing all codes is faster
+            seen[:] = True
+        else:
+            for part, (order, starts) in zip(self.parts, self.lists, strict=True):
+                value = int(code[part] @ (1 << np.arange(len(part))))
+                for probe in value ^ _flips(len(part), min(flips, len(part))):
+                    seen[order[starts[probe] : starts[probe + 1]]] = True
         found = np.flatnonzero(seen)
         apart = np.bitwise_count(self.codes[found] ^ np.packbits(code)).sum(axis=1, dtype=np.int64)
         return found[apart <= radius]
@@ -78,23 +86,49 @@ def _flips(bits: int, most: int) -> np.ndarray:
     return np.array([sum(1 << i for i in c) for n in range(most + 1) for c in combinations(range(bits), n)])
 
 
-def cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Cosine of each row with `query`; equal rows get equal values wherever they stand."""
-    return (vectors * query).sum(axis=1) / (np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((query * query).sum()))
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt((vectors * vectors).sum(axis=1))
+
 
+def cosines(vectors: np.ndarray, sizes: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Cosine of each row, of length `sizes`, with `query`; equal rows get equal values wherever they stand."""
+    return (vectors * query).sum(axis=1) / (sizes * np.sqrt((query * query).sum()))
 
-def sufficient_radius(codes: BinaryCodes, sample: np.ndarray, k: int, share: float = 0.99, queries: int = 200) -> int:
-    """The Hamming radius that holds `share` of the sample's true k nearest neighbours. They lie
-    farther apart than neighbours among all rows, so the radius errs on the wide side."""
-    bits, apart = codes.encode(sample), []
-    for q in range(min(queries, len(sample))):
-        score = cosines(sample, sample[q])
+
+def usual_radius(codes: BinaryCodes, sample: np.ndarray, k: int, share: float = 0.99, queries: int = 200) -> int:
+    """The Hamming radius that holds `share` of the true k nearest neighbours of rows drawn from
+    all of the sample: how far a first search goes."""
+    bits, sizes, apart = codes.encode(sample), lengths(sample), []
+    for q in np.random.default_rng(0).choice(len(sample), min(queries, len(sample)), replace=False):
+        score = cosines(sample, sizes, sample[q])
         score[q] = -np.inf
         near = np.argsort(-score)[: min(k, len(sample) - 1)]
         apart.extend((bits[near] != bits[q]).sum(axis=1))
     return int(np.quantile(apart, share, method="higher")) if apart else 0
 
 
+def secure_radius(place: np.ndarray, score: float) -> int:
+    """The most bits in which the code of a vector with at least cosine `score` can differ from
+    that of a query at `place`. Unit vectors lie 2 - 2 cos apart, squared, and a coordinate with
+    another sign takes at least its own square of that."""
+    return int(np.searchsorted(np.cumsum(np.sort(place * place)), 2 - 2 * score + 1e-9, side="right"))
+
+
+def search_block(index: CodeIndex, own: np.ndarray, table: np.ndarray, sizes: np.ndarray, query: int, vector: np.ndarray, place: np.ndarray, k: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and cosines of the k rows of a block that are nearest to a query, or of all other
+    rows if there are fewer. The search starts with `radius` and widens until that is certain."""
+    while True:
+        near = index.within(place > 0, radius)
+        near = near[own[near] != query]
+        score = cosines(table[near], sizes[near], vector)
+        best = np.lexsort((own[near], -score))
+        best = best[np.sort(np.unique(own[near][best], return_index=True)[1])][:k]
+        needed = secure_radius(place, score[best[-1]]) if len(best) == k else min(2 * radius + 1, len(place))
+        if radius >= needed:
+            return own[near][best], score[best]
+        radius = needed
+
+
 def nearest(
     vectors: DataFrame,
     queries: DataFrame,
@@ -111,7 +145,7 @@ def nearest(
 
     Vectors that are null or zero, hold null or non-finite components or differ in length
     from most take no part, nor do rows with a null id; a row is never its own neighbour,
-    and repeated rows count once. Codes and radius are learned on about `sample_rows` rows, and every row is
+    and repeated rows count once. Codes and the first radius are learned on about `sample_rows` rows, and every row is
     indexed, block by block where it is read. Queries go to the tasks in blocks of
     `block_queries`.
     """
@@ -134,27 +168,22 @@ def nearest(
         return empty
     sample = np.array(sample)
     codes = BinaryCodes.learn(sample / np.linalg.norm(sample, axis=1)[:, None], min(bits, sample.shape[1]))
-    radius = sufficient_radius(codes, sample, k)
+    radius = usual_radius(codes, sample, k)
     parts = None
     for block in _blocks(valid(queries).dropDuplicates(["id"]), block_queries):
         sent = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
             ids, wanted = sent.value
-            wanted_codes = codes.encode(wanted / np.linalg.norm(wanted, axis=1)[:, None])
+            places = codes.places(wanted)
             for batch in batches:
                 if not len(batch):
                     continue
                 own, table = batch["id"].to_numpy(), np.stack(batch["v"].to_numpy())
-                index = CodeIndex(codes.encode(table / np.linalg.norm(table, axis=1)[:, None]), substrings)
-                found = []
-                for query, vector, code in zip(ids, wanted, wanted_codes, strict=True):
-                    near = index.within(code, radius)
-                    near = near[own[near] != query]
-                    score = cosines(table[near], vector)
-                    best = np.lexsort((own[near], -score))
-                    best = best[np.sort(np.unique(own[near][best], return_index=True)[1])][:k]
-                    found.append(pd.DataFrame({"query_id": query, "id": own[near][best], "score": score[best]}))
+                index, sizes, found = CodeIndex(codes.encode(table), substrings), lengths(table), []
+                for query, vector, place in zip(ids, wanted, places, strict=True):
+                    near, score = search_block(index, own, table, sizes, query, vector, place, k, radius)
+                    found.append(pd.DataFrame({"query_id": query, "id": near, "score": score}))
                 yield pd.concat(found, ignore_index=True)
 
         part = rows.mapInPandas(search, schema)

@@ -4,6 +4,7 @@ import hashlib
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from strata.llm.html_wrappers import extract, folded, template
 from strata.llm.neighbours import CodeIndex, nearest
@@ -67,3 +68,18 @@ def test_neighbours_with_odd_rows(spark):
     assert len(found) == 40 and len(got & want) >= 0.9 * len(want)
     assert [r.vec_id for r in found if r.query_id == 50 and r["rank"] == 1] == [3]
     assert nearest(vectors.limit(0), vectors).count() == 0
+
+
+def test_neighbours_are_complete_beside_copies(spark):
+    """Made-up vectors: a table that begins with copies, and one vector far from all others."""
+    rng = np.random.default_rng(2)
+    table = np.concatenate([np.tile(rng.normal(size=32), (250, 1)), rng.normal(size=(500, 32)) + 1])
+    table[-1] = -5
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    wanted = [0, *range(250, 750, 20), 749]
+    found = nearest(vectors, vectors.where(F.col("vec_id").isin(wanted))).collect()
+    unit = table / np.linalg.norm(table, axis=1)[:, None]
+    score = np.round(unit @ unit.T, 9)
+    np.fill_diagonal(score, -2)
+    want = {(q, n, int(i)) for q in wanted for n, i in enumerate(np.argsort(-score[q], kind="stable")[:5], 1)}
+    assert {(r.query_id, r["rank"], r.vec_id) for r in found} == want
