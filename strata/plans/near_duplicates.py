@@ -4,8 +4,11 @@ Texts are cut into word 3-gram shingles; a MinHash signature estimates their Jac
 similarity and banding turns similar signatures into shared bucket keys. Within a
 bucket every member is compared only with the bucket's smallest id (a star, never all
 pairs) by the exact Jaccard similarity of the two shingle sets; members below the
-threshold are compared again among themselves until none are left. Groups are the connected components of the kept links,
-found by passing on the smallest id, and the label of each label, until nothing changes.
+threshold are compared again among themselves until none are left. A member that left with
+an id may also resemble one that stayed, so those of them whose groups are still apart are
+compared as well: texts that share a bucket and are similar always end in one group. Groups are
+the connected components of the kept links, found by passing on the smallest id, and the label of
+each label, until nothing changes.
 """
 
 from __future__ import annotations
@@ -44,6 +47,21 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """(id, label) for every id of `links` (id, rep): the smallest id it is linked to, over others too."""
+    edges = links.unionByName(links.select(F.col("rep").alias("id"), F.col("id").alias("rep")))
+    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
+    while True:
+        pushed = edges.join(labels.withColumnRenamed("id", "rep"), "rep").select("id", "label")
+        low = labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+        further = low.select(F.col("id").alias("label"), F.col("label").alias("next"))
+        new = low.join(further, "label").select("id", F.least("label", "next").alias("label")).checkpoint()
+        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new
+        if not changed:
+            return labels
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str,
@@ -67,29 +85,32 @@ def near_duplicate_groups(
     members = sig.select("id", F.posexplode(keys).alias("band", "bucket")).checkpoint()
     a = sh.select(F.col("id").alias("id"), F.col("sh").alias("sh_a"))
     b = sh.select(F.col("id").alias("rep"), F.col("sh").alias("sh_b"))
-    kept = None
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        both = pairs.select("id", "rep").distinct().join(a, "id").join(b, "rep")
+        return both.where(jaccard(F.col("sh_a"), F.col("sh_b")) >= threshold).select("id", "rep").checkpoint()
+
+    kept = sig.select("id", F.col("id").alias("rep")).limit(0)
+    joined = stayed = None
     while True:
         reps = members.groupBy("band", "bucket").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("n")).where("n >= 2").drop("n")
         links = members.join(reps, ["band", "bucket"]).where(F.col("id") != F.col("rep")).checkpoint()
         if links.isEmpty():
             break
-        pairs = links.select("id", "rep").distinct().join(a, "id").join(b, "rep")
-        similar = pairs.where(jaccard(F.col("sh_a"), F.col("sh_b")) >= threshold).select("id", "rep").checkpoint()
-        kept = similar if kept is None else kept.unionByName(similar)
-        members = links.join(similar, ["id", "rep"], "left_anti").select("id", "band", "bucket")
-    kept = (sig.select("id", F.col("id").alias("rep")).limit(0) if kept is None else kept.distinct()).checkpoint()
-
-    edges = kept.unionByName(kept.select(F.col("rep").alias("id"), F.col("id").alias("rep")))
-    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    while True:
-        pushed = edges.join(labels.withColumnRenamed("id", "rep"), "rep").select("id", "label")
-        low = labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        further = low.select(F.col("id").alias("label"), F.col("label").alias("next"))
-        new = low.join(further, "label").select("id", F.least("label", "next").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if not changed:
-            break
+        found = similar(links)
+        near, far = links.join(found, ["id", "rep"], "left_semi"), links.join(found, ["id", "rep"], "left_anti")
+        kept = found if joined is None else kept.unionByName(found)
+        joined, stayed = (near, far) if joined is None else (joined.unionByName(near), stayed.unionByName(far))
+        members = far.select("id", "band", "bucket")
+    labels = _components(kept.distinct().checkpoint())
+    if joined is not None:
+        own, other = labels.withColumnRenamed("label", "own"), labels.select(F.col("id").alias("rep"), F.col("label").alias("other"))
+        # a rep without a label resembled nobody, so nobody left its bucket with it
+        apart = stayed.join(other, "rep").join(own, "id", "left").where(~F.col("own").eqNullSafe(F.col("other")))
+        missed = apart.select("band", "bucket", "rep", "id").join(joined.withColumnRenamed("id", "near"), ["band", "bucket", "rep"])
+        found = similar(missed.select("id", F.col("near").alias("rep")))
+        if not found.isEmpty():
+            labels = _components(kept.unionByName(found).distinct().checkpoint())
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
 

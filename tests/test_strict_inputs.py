@@ -71,6 +71,17 @@ def test_near_copies(spark):
     assert len(set(signature)) == 16
 
 
+def test_near_copies_of_a_copy(spark):
+    """Made-up posts: in each family the last text resembles only the one before it, which resembles all others."""
+    rng, rows = random.Random(1), []
+    for family in range(6):
+        words = [f"w{rng.randint(0, 10**6)}" for _ in range(60)]
+        edits = [*([3 * i + 5, 3 * i + 30] for i in range(8)), [], [1, 57]]
+        rows += [(100 * family + n, " ".join(f"new{n}" if i in places else w for i, w in enumerate(words))) for n, places in enumerate(edits)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "id long, text string"), "id", "text")
+    assert {r.id: r.group_id for r in found.collect()} == {i: i // 100 * 100 for i, _ in rows}
+
+
 def test_urls_are_fetched_by_several_tasks(spark):
     urls = spark.createDataFrame([(f"memory:{i}",) for i in range(40)], "url string")
     bodies = fetch_json(urls, fetcher=lambda url: (200, url.upper().encode()), partitions=4)
