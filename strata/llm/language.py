@@ -3,7 +3,7 @@
 One character n-gram model is learned per language. Counts are kept as sorted arrays of n-gram
 hashes, looked up by binary search. A text gets the language under which its letters have the
 lowest cross-entropy per character, and is rejected when even that is far above what texts
-of the language show.
+of the language show that its model hasn't learned from.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ class NothingToLearn(ValueError):
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
+#: Powers of two: the numbers of letters for which a cross-entropy limit is held.
+_LENGTHS = np.arange(1, 15)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,7 +100,8 @@ def _all_bits(models: list[KneserNey], grams: np.ndarray) -> np.ndarray:
 class LanguageModel:
     """The languages' models. Bits for every n-gram that any of them has seen are laid out in
     one table beside the sorted hashes; others are worked out from shorter n-grams. `limits`
-    holds the cross-entropy above which a text is no text of the language."""
+    holds, per language and text length, the cross-entropy above which a text is no text of the
+    language: halfway to random letters until calibrate() sets it."""
 
     languages: list[str]
     models: list[KneserNey]
@@ -118,9 +121,31 @@ class LanguageModel:
         limits = []
         for k, (model, g, n) in enumerate(zip(models, grams, counts, strict=True)):
             usual = np.average(_all_bits([model], g)[:, 0], weights=n)
-            limits.append((usual + _all_bits([model], noise)[:, 0].mean()) / 2)
+            limits.append((usual + _all_bits([model], noise)[:, 0].mean()) / 2 + 4 / np.sqrt(2.0**_LENGTHS))
         return cls(languages, models, keys, bits, np.array(limits), order)
 
+    def pieces(self, text: str, language: str) -> pd.DataFrame:
+        """length (as a power of two) and cross-entropy under `language` of a text's pieces of every length."""
+        words = _LETTERS.findall(text.lower())
+        costs, sizes = self.word_costs(words)[:, self.languages.index(language)], np.array([len(w) + 1 for w in words], int)
+        starts, found = np.cumsum(sizes) - sizes, []
+        for length in _LENGTHS:
+            first = np.flatnonzero(np.diff(starts >> length, prepend=-1))
+            if len(first):
+                letters = np.add.reduceat(sizes, first)
+                found.append(pd.DataFrame({"length": np.log2(letters).round().astype(int), "entropy": np.add.reduceat(costs, first) / letters}))
+            if len(first) < 2:
+                break
+        return pd.concat(found) if found else pd.DataFrame({"length": [], "entropy": []})
+
+    def calibrate(self, seen: pd.DataFrame) -> None:
+        """Set limits from the median and the 0.99 quantile (`middle`, `high`) of the cross-entropies
+        of unlearned pieces per `lang` and `length`. The limit lies twice as far above the quantile
+        as that above the median, so that unusual texts of the language stay. Lengths with fewer
+        than 100 `pieces` tell too little; the limit of the next shorter length holds for them."""
+        for lang, part in seen[seen["pieces"] >= 100].sort_values("length").groupby("lang"):
+            self.limits[self.languages.index(lang)] = np.interp(_LENGTHS, part["length"], 3 * part["high"] - 2 * part["middle"])
+
     def word_costs(self, words: list[str]) -> np.ndarray:
         """Bits per word (rows) and language (columns)."""
         out = np.zeros((len(words), len(self.models)))
@@ -134,27 +159,29 @@ class LanguageModel:
             out[start:end] = np.add.reduceat(bits, first, axis=0)
         return out
 
-    def text_costs(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per text and language, and letters per text; a word that occurs often in
-        these texts is looked up once."""
+    def text_costs(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bits per text and language, letters per text, and letters of its distinct words; a
+        word that occurs often in these texts is looked up once."""
         found = [_LETTERS.findall((t or "").lower()) for t in texts]
         if not any(found):
-            return np.zeros((len(texts), len(self.models))), np.zeros(len(texts))
+            return np.zeros((len(texts), len(self.models))), np.zeros(len(texts)), np.zeros(len(texts))
         codes, words = pd.factorize(np.array([w for ws in found for w in ws], dtype=object))
         text = np.repeat(np.arange(len(texts)), [len(ws) for ws in found])
         costs, sizes = self.word_costs(list(words)), np.array([len(w) + 1 for w in words])
         bits = np.stack([np.bincount(text, costs[codes, k], len(texts)) for k in range(len(self.models))], axis=1)
-        return bits, np.bincount(text, sizes[codes], len(texts))
+        own, word = np.divmod(pd.unique(text * len(words) + codes), len(words))
+        return bits, np.bincount(text, sizes[codes], len(texts)), np.bincount(own, sizes[word], len(texts))
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """language, score, cross_entropy and rejected per text; see identify()."""
-        bits, letters = self.text_costs(texts)
+        bits, letters, distinct = self.text_costs(texts)
         has = letters > 0
         entropy = bits / np.maximum(letters, 1)[:, None]
         best = entropy.argmin(axis=1)
         lowest = entropy[np.arange(len(best)), best]
         score = 1 / np.exp2(np.maximum(bits.min(axis=1)[:, None] - bits, -1000)).sum(axis=1)
-        limit = self.limits[best] + 4 / np.sqrt(np.maximum(letters, 1))
+        length = np.log2(np.maximum(distinct, 1))  # a word said again tells nothing new
+        limit = np.array([np.interp(n, _LENGTHS, self.limits[k]) for n, k in zip(length, best, strict=True)])
         return pd.DataFrame(
             {
                 "language": np.where(has, np.array(self.languages, object)[best], UNKNOWN),
@@ -171,6 +198,7 @@ def train(docs: DataFrame, text_col: str, lang_col: str, id_col: str, docs_per_l
     The sample is bounded: each document enters with such a chance that about
     `docs_per_language` do per language, decided by a hash of its id. Sampled texts are used
     whole, and their n-grams are counted in Spark, so only distinct n-grams reach the driver.
+    Rejection limits come from a quarter of the sample under models of the other three.
     Rows with a null text, language or id teach nothing.
     """
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.col(id_col).cast("string").alias("id")).dropna()
@@ -179,25 +207,43 @@ def train(docs: DataFrame, text_col: str, lang_col: str, id_col: str, docs_per_l
         raise NothingToLearn("no labelled text to learn languages from")
     chance = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, docs_per_language / n))]), F.col("lang"))
-    sample = known.where(chance < share)
+    sample = known.where(chance < share).withColumn("aside", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(4)) == 0)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
+            for (lang, aside), texts in batch.groupby(["lang", "aside"])["text"]:
                 for start, end in spans_by_size([len(t) for t in texts], 2_000_000):
                     words = pd.Series([w for t in texts.iloc[start:end] for w in _LETTERS.findall(t.lower())], dtype=object).value_counts()
                     if len(words):
                         grams, word = word_grams(list(words.index), order)
                         keys, first, inverse = np.unique(_hashes(grams), return_index=True, return_inverse=True)
                         times = np.bincount(inverse, words.to_numpy()[word]).astype(np.int64)
-                        yield pd.DataFrame({"lang": lang, "gram": [g.astype("<u4").tobytes() for g in grams[first]], "n": times})
+                        yield pd.DataFrame({"lang": lang, "gram": [g.astype("<u4").tobytes() for g in grams[first]], "n": times, "learned": 0 if aside else times})
 
-    counts = sample.mapInPandas(count, "lang string, gram binary, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+    sums = [F.sum(c).alias(c) for c in ("n", "learned")]
+    counts = sample.mapInPandas(count, "lang string, gram binary, n long, learned long").groupBy("lang", "gram").agg(*sums).toPandas()
     if not len(counts):
         raise NothingToLearn("no letters to learn languages from")
-    parts = sorted(counts.groupby("lang"), key=lambda x: x[0])
-    grams = [np.frombuffer(b"".join(part["gram"]), "<u4").reshape(-1, order) for _, part in parts]
-    return LanguageModel.build([lang for lang, _ in parts], grams, [part["n"].to_numpy() for _, part in parts])
+
+    def build(column: str) -> LanguageModel:
+        parts = sorted(counts[counts[column] > 0].groupby("lang"), key=lambda x: x[0])
+        grams = [np.frombuffer(b"".join(part["gram"]), "<u4").reshape(-1, order) for _, part in parts]
+        return LanguageModel.build([lang for lang, _ in parts], grams, [part[column].to_numpy() for _, part in parts])
+
+    model = build("n")
+    if not counts["learned"].any():
+        return model
+    sent = known.sparkSession.sparkContext.broadcast(build("learned"))
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, text in zip(batch["lang"], batch["text"], strict=True):
+                if lang in sent.value.languages:
+                    yield sent.value.pieces(text, lang).round(2).assign(lang=lang)
+
+    seen = sample.where("aside").mapInPandas(measure, "lang string, length int, entropy double").groupBy("lang", "length")
+    model.calibrate(seen.agg(F.count("entropy").alias("pieces"), F.percentile("entropy", 0.5).alias("middle"), F.percentile("entropy", 0.99).alias("high")).toPandas())
+    return model
 
 
 def predictor(spark: SparkSession, model: LanguageModel):
@@ -205,8 +251,8 @@ def predictor(spark: SparkSession, model: LanguageModel):
 
     The language has the lowest cross-entropy per character, ties going to the first by name;
     score is its posterior chance against the other languages. A text is rejected when it is
-    null, has no letter (language 'und', score 0), or has a cross-entropy nearer to that of
-    random letters than to that of the language, with more room for short texts.
+    null, has no letter (language 'und', score 0), or has a cross-entropy well above that of
+    nearly all texts of the language that are about as long.
     """
     sent = spark.sparkContext.broadcast(model)
 

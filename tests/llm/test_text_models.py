@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
-from strata.llm.language import document_languages, in_known_languages
+from strata.llm.language import document_languages, in_known_languages, predictor, train
 from strata.llm.sentencepiece_codec import Codec, decode_pieces, encode_texts, round_trip, token_ids
 from strata.llm.token_counts import Counter, count_tokens
 from strata.llm.toxicity import learn
@@ -88,6 +88,15 @@ def test_only_texts_of_no_known_language_are_rejected(spark, sf001):
     assert in_known_languages(odd.where("lang is null")).count() == 3
 
 
+def test_texts_of_a_language_left_out_are_rejected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("length(text) > 100")
+    for left_out in ("de", "en", "es", "fr"):
+        model = train(docs.where(F.col("lang") != left_out).where("doc_id % 4 != 0"), "text", "lang", "doc_id")
+        found = docs.where((F.col("lang") == left_out) | F.expr("doc_id % 4 = 0")).select("lang", predictor(spark, model)("text")["rejected"].cast("int").alias("rejected"))
+        shares = {r.foreign: r.share for r in found.groupBy((F.col("lang") == left_out).alias("foreign")).agg(F.avg("rejected").alias("share")).collect()}
+        assert shares[True] > 0.95 and shares[False] < 0.02, (left_out, shares)
+
+
 def test_toxicity_chain_on_held_out_documents(spark, sf001):
     """Made-up insults: a fifth of the rows hold one of three."""
     rows = [(i, f"word{i % 37} text{i % 11} " + ("BLOCKHEAD", "nitwit", "dunce")[i % 3] * (i % 5 == 0) + " more", int(i % 2), int(i % 5 == 0)) for i in range(600)]
