@@ -91,19 +91,21 @@ def near_duplicate_groups(
         return both.where(jaccard(F.col("sh_a"), F.col("sh_b")) >= threshold).select("id", "rep").checkpoint()
 
     kept = sig.select("id", F.col("id").alias("rep")).limit(0)
-    joined = stayed = None
+    compared = None
     while True:
         reps = members.groupBy("band", "bucket").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("n")).where("n >= 2").drop("n")
         links = members.join(reps, ["band", "bucket"]).where(F.col("id") != F.col("rep")).checkpoint()
         if links.isEmpty():
             break
         found = similar(links)
-        near, far = links.join(found, ["id", "rep"], "left_semi"), links.join(found, ["id", "rep"], "left_anti")
-        kept = found if joined is None else kept.unionByName(found)
-        joined, stayed = (near, far) if joined is None else (joined.unionByName(near), stayed.unionByName(far))
-        members = far.select("id", "band", "bucket")
-    labels = _components(kept.distinct().checkpoint())
-    if joined is not None:
+        kept = found if compared is None else kept.unionByName(found)
+        compared = links if compared is None else compared.unionByName(links)
+        members = links.join(found, ["id", "rep"], "left_anti").select("id", "band", "bucket")
+    kept = kept.distinct().checkpoint()
+    labels = _components(kept)
+    if compared is not None:
+        compared = compared.checkpoint()
+        joined, stayed = (compared.join(kept, ["id", "rep"], how) for how in ("left_semi", "left_anti"))
         own, other = labels.withColumnRenamed("label", "own"), labels.select(F.col("id").alias("rep"), F.col("label").alias("other"))
         # a rep without a label resembled nobody, so nobody left its bucket with it
         apart = stayed.join(other, "rep").join(own, "id", "left").where(~F.col("own").eqNullSafe(F.col("other")))
