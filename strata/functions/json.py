@@ -1,15 +1,17 @@
 """JSON payloads and records as column expressions.
 
-API responses are JSON arrays of objects. They are parsed once into a VARIANT, which
-keeps every field, nested value and explicit null, and classified without leaving
+API responses are JSON arrays of objects. They are parsed once into lists of fields, whose
+VARIANT values keep every nested value and explicit null, and classified without leaving
 the JVM. Records stay JSON object text between stages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.schemas import BRONZE_READ_SCHEMA
 
@@ -28,17 +30,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json(text: Column | str) -> Column:
-    """True when the whole text is one JSON value and nothing follows it; never NULL.
+def keep_last_of_repeated_names(spark: SparkSession) -> None:
+    """Let this session read JSON objects that repeat a name, which JSON allows, as most parsers do:
+    the last value counts. Unless told so, Spark takes such objects for invalid. Frames are read
+    later than they are built, so the setting stays on."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
-    Parsers stop after the first value. What may follow a value inside an array breaks an
-    object, and the reverse, so only a single value fits in both. Both checks skip over the
-    text and build no value, however large it is.
+def _whole(text: Column, value_type: str | StructType, end: str, marked: Callable[[Column, Column], Column]) -> Column:
+    """Parse text in one go as [value, end mark]; NULL when it isn't one JSON value of that type.
+
+    Spark's parser stops after the first value and ignores what follows. So the text is put
+    into an array before a mark that is made of the text's own hash, which no text holds: the value
+    is the whole text if the array has just these two elements. `end` is the mark's JSON with %s
+    for the hash, and `marked` tells whether an element is the mark of a hash.
     """
-    text = _col(text)
-    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
-    return F.coalesce(in_array & in_object, F.lit(False))
+    mark = F.xxhash64(text).cast("string")
+    array_type = f"array<{value_type if isinstance(value_type, str) else value_type.simpleString()}>"
+    parsed = F.from_json(F.concat(F.lit("["), text, F.format_string("," + end + "]", mark)), array_type, {"allowSingleQuotes": "false"})
+    # the array's one element is bound to a name, so that the text is parsed once
+    return F.transform(F.array(parsed), lambda x: F.when((F.size(x) == 2) & marked(x[1], mark), x))[0]
+
+
+def is_json(text: Column | str) -> Column:
+    """True when the whole text is one JSON value and nothing follows it; never NULL."""
+    return _whole(_col(text), "string", '"%s"', lambda end, mark: end == mark).isNotNull()
 
 
 def starts_with(text: Column | str, bracket: str) -> Column:
@@ -51,10 +67,18 @@ def parse_variant(text: Column | str) -> Column:
     return F.when(is_json(text), F.try_parse_json(_col(text)))
 
 
-def json_elements(text: Column | str) -> Column:
-    """Elements of JSON array text as VARIANTs; NULL for any other text. Elements are parsed
-    one by one, so an array may be larger than a single VARIANT."""
-    return F.when(is_json(text) & starts_with(text, "["), F.from_json(_col(text), "array<variant>", {"allowSingleQuotes": "false"}))
+def json_records(text: Column | str) -> Column:
+    """The elements of JSON array text, each as a map of its fields (VARIANTs) and NULL for null;
+    NULL for any other text and for an array that holds a value of another kind. An array may be
+    larger than a single VARIANT. Of fields with the same name the last is kept."""
+    records = _whole(_col(text), "array<map<string,variant>>", '[{"%s":0}]', lambda end, mark: F.array_contains(F.map_keys(end[0]), mark))[0]
+    return F.transform(records, _last_of_equal_names)
+
+
+def _last_of_equal_names(fields: Column) -> Column:
+    names, later = F.map_keys(fields), lambda n: F.slice(F.map_keys(fields), n + 2, F.size(fields))
+    once = F.filter(F.map_entries(fields), lambda field, n: ~F.array_contains(later(n), field["key"]))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), F.map_from_entries(once)).otherwise(fields)
 
 
 def variant_kind(v: Column | str) -> Column:
@@ -62,58 +86,30 @@ def variant_kind(v: Column | str) -> Column:
     return F.regexp_extract(F.schema_of_variant(_col(v)), r"^([A-Z_]+)", 1)
 
 
-def all_objects(elements: Column) -> Column:
-    """True when every element of an array of VARIANTs is a JSON object."""
-    return F.coalesce(
-        F.forall(elements, lambda x: F.coalesce(variant_kind(x) == F.lit("OBJECT"), F.lit(False))),
-        F.lit(False),
-    )
-
-
-def payload_reason(status: Column | str, body: Column | str, elements: Column | str) -> Column:
-    """Why a fetched response is rejected, or 'ok': the first failing check wins. `elements`
-    are those of the body by json_elements()."""
-    st, b, elements = _col(status), _col(body), _col(elements)
+def payload_reason(status: Column | str, body: Column | str, records: Column | str) -> Column:
+    """Why a fetched response is rejected, or 'ok': the first failing check wins. `records`
+    are those of the body by json_records(); only a body without any is looked at again."""
+    st, b, records = _col(status), _col(body), _col(records)
     return (
         F.when(st.isNull() | b.isNull(), F.lit(NO_RESPONSE))
         .when(st != F.lit(200), F.lit(BAD_STATUS))
-        .when(elements.isNull() & is_json(b) & ~starts_with(b, "["), F.lit(NOT_ARRAY))
-        .when(elements.isNull(), F.lit(NOT_JSON))
-        .when(~all_objects(elements), F.lit(NON_OBJECT_ELEMENT))
-        .otherwise(F.lit(OK))
+        .when(F.forall(records, lambda r: r.isNotNull()), F.lit(OK))
+        .when(records.isNotNull(), F.lit(NON_OBJECT_ELEMENT))
+        .when(~is_json(b), F.lit(NOT_JSON))
+        .when(~starts_with(b, "["), F.lit(NOT_ARRAY))
+        .otherwise(F.lit(NON_OBJECT_ELEMENT))
     )
 
 
-def array_records(body: Column | str) -> Column:
-    """The elements of a JSON array body as VARIANTs, failing on an element that is not an object.
-
-    A lone object or a non-array body gives NULL (no records); callers pass only
-    accepted bodies, and an element that is not an object stops the job.
-    """
-    return checked_records(json_elements(body))
-
-
-def checked_records(elements: Column | str) -> Column:
-    """The same for elements that have been parsed already."""
-    elements = _col(elements)
-    return F.when(
-        elements.isNull() | all_objects(elements),
-        elements,
-    ).otherwise(F.raise_error(F.lit("payload array holds an element that is not a JSON object")))
-
-
-def record_text(element: Column) -> Column:
-    """A VARIANT record as compact JSON object text, nested values and nulls kept."""
-    return F.to_json(element)
+def record_text(fields: Column) -> Column:
+    """A record, given as a map of its fields, as compact JSON object text; nested values and nulls
+    are kept."""
+    return F.to_json(fields)
 
 
-def set_field(record: Column, field: str, value_text: Column) -> Column:
-    """Set a top-level string field of a JSON object record (a VARIANT), replacing any old value.
-
-    The record is read as map<string, variant> so every other field, nested value and
-    explicit null is carried over untouched. Returns the record as JSON text.
-    """
-    fields = F.try_variant_get(record, "$", "map<string,variant>")
+def set_field(fields: Column, field: str, value_text: Column) -> Column:
+    """A record, given as a map of its fields, as JSON text with a top-level string field set. An old
+    value is replaced; every other field, nested value and explicit null is carried over."""
     kept = F.map_filter(fields, lambda k, _v: k != F.lit(field))
     new_value = F.parse_json(F.format_string('"%s"', value_text))
     return F.to_json(F.map_concat(kept, F.create_map(F.lit(field), new_value)))
@@ -125,8 +121,8 @@ def line_fields(line: Column | str, schema: StructType = BRONZE_READ_SCHEMA) ->
     Field names match exactly; a missing, null or mistyped value is NULL; a line that
     is not a JSON object gives NULL in every field.
     """
-    whole = is_json(line) & starts_with(line, "{")
-    return F.from_json(F.when(whole, _col(line)), schema, {"allowSingleQuotes": "false"})
+    marked = StructType([*schema.fields, StructField("__end", StringType())])
+    return _whole(_col(line), marked, '{"__end":"%s"}', lambda end, mark: end["__end"] == mark)[0].dropFields("__end")
 
 
 def field_kind(v: Column, field: str) -> Column:

@@ -41,7 +41,7 @@ def land_records(records: DataFrame, path: str, run_ts: datetime | str, record_c
     """Stamp JSON object records (text) with the run time as _ingestion_time and append
     them under the date folders of the run time."""
     when = timestamp_literal(run_ts)
-    stamped = records.select(set_field(F.parse_json(F.col(record_col)), STAMP_FIELD, utc_text(when)).alias("record"))
+    stamped = records.select(set_field(F.from_json(record_col, "map<string,variant>"), STAMP_FIELD, utc_text(when)).alias("record"))
     parts = date_partition_values(when)
     write_bronze(stamped.select("record", *[c.alias(n) for n, c in parts.items()]), path)
 

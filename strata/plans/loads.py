@@ -15,11 +15,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.json import line_fields, parse_variant
+from strata.functions.json import keep_last_of_repeated_names, line_fields, parse_variant
 from strata.functions.stamps import stamp_micros, timestamp_literal
-from strata.operators import guard_non_empty
+from strata.operators import align_to_schema, guard_non_empty, stamp_audit
 from strata.plans.bronze_audit import QUARANTINE_SCHEMA, readable_keys, split_lines
-from strata.plans.payloads import classify_payloads, ingest_payloads
+from strata.plans.payloads import ingest_payloads
 from strata.plans.stages import (
     gold_counts,
     latest_delivery,
@@ -290,26 +290,35 @@ def upsert_gold_counts(
     return upsert_gold(gold, gold_counts(_current_silver(history, runs), run_ts))
 
 
+def refresh_gold_for_batch(gold: DataFrame, silver: DataFrame, batch: DataFrame, run_ts: datetime | str) -> DataFrame:
+    """Gold after one silver batch, given silver before it. Only owners of posts that the batch inserts
+    can have other counts (updates never change an owner): theirs are what silver held plus what
+    the batch adds. Silver is neither merged nor shuffled: of its narrow id and owner
+    columns the ids are matched with the batch, and the owners' posts are counted in place.
+    """
+    checkpoint_root(silver.sparkSession)
+    known = silver.where(F.col("id").isNotNull()).select("user_id", "id")
+    posts = batch.where(F.col("id").isNotNull()).select("user_id", "id").checkpoint()
+    delivered_again = known.select("id").join(posts.select("id"), "id", "left_semi").distinct()
+    inserted = posts.join(delivered_again, "id", "left_anti").where(F.col("user_id").isNotNull())
+    added = inserted.groupBy("user_id").agg(F.count(F.lit(1)).alias("added")).checkpoint()
+    held = known.join(added.select("user_id"), "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("held"))
+    counts = added.join(held, "user_id", "left").select("user_id", (F.col("added") + F.coalesce("held", F.lit(0))).alias("post_count"))
+    return upsert_gold(gold, align_to_schema(stamp_audit(counts, "calculated_at", run_ts), GOLD_SCHEMA))
+
+
 def incremental_gold_refresh(
     spark: SparkSession,
     tables_dir: str,
     run_id: int = 500,
     run_ts: datetime | str = DEFAULT_RUN_TS,
 ) -> DataFrame:
-    """Refresh gold only for owners of ids a silver batch inserted (updates never change
-    an owner): recount those users in the new silver and upsert; all other gold rows
-    stay as they were."""
+    """Refresh the newest gold for the owners of posts that one run inserts into current silver; all
+    other gold rows stay as they were."""
     feed, history, runs = _inputs(spark, tables_dir)
-    target = _current_silver(history, runs)
     batch = silver_batch(_run_batch(feed, run_id), run_ts)
-    after = upsert_silver(target, batch)
-    inserted = batch.where(F.col("id").isNotNull()).join(
-        target.where(F.col("id").isNotNull()).select("id"), "id", "left_anti"
-    )
-    touched = inserted.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    counts = gold_counts(after.join(touched, "user_id", "left_semi"), run_ts)
     gold = _latest_gold(table(spark, tables_dir, "gold_history"))
-    return upsert_gold(gold, counts)
+    return refresh_gold_for_batch(gold, _current_silver(history, runs), batch, run_ts)
 
 
 def replay_full_reload(target: DataFrame, feed: DataFrame, run_times: DataFrame) -> DataFrame:
@@ -428,7 +437,6 @@ def hourly_run(
     starting state, so a retry gives the same tables; bronze files of a failed attempt are
     replaced by the retry's.
     """
-    bronze_path = f"{workspace}/bronze/{RUN_ID}={run_id}"
     silver = silver_store(spark, workspace, buckets)
     gold = gold_store(spark, workspace, buckets)
     log: list[DataFrame] = []
@@ -443,9 +451,10 @@ def hourly_run(
     done: list[str] = []
     try:
         started = now()
-        ingest_payloads(payloads, bronze_path, f"{workspace}/quarantine/{RUN_ID}={run_id}", timestamp_literal(run_ts), mode="overwrite")
-        accepted = classify_payloads(payloads).agg(F.coalesce(F.sum("record_count"), F.lit(0))).first()[0]
-        bronze = read_bronze(spark, bronze_path, BRONZE_READ_SCHEMA)
+        own = [f"{workspace}/{part}/{RUN_ID}={run_id}" for part in ("responses", "bronze", "quarantine")]
+        responses = ingest_payloads(payloads, *own, timestamp_literal(run_ts), mode="overwrite")
+        accepted = responses.agg(F.coalesce(F.sum("record_count"), F.lit(0))).first()[0]
+        bronze = read_bronze(spark, own[1], BRONZE_READ_SCHEMA)
         landed = bronze.count()
         record("bronze", "succeeded", started, read=accepted, written=landed)
         done.append("bronze")
@@ -543,6 +552,7 @@ def replay_quarantine(
     a later replay doesn't load them again. A retry of the same run starts from the same state.
     """
     checkpoint_root(silver.spark)
+    keep_last_of_repeated_names(silver.spark)
     lines = quarantine.current(before=run_id)
     # parsed once for silver, the quarantine and the report
     read = lines.withColumn("__value", parse_variant("line")).withColumns(readable_keys(F.col("__value"))).drop("__value").checkpoint()

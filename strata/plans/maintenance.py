@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.schemas import RUN_ID, SILVER_COLUMNS, SILVER_SCHEMA
-from strata.sources import fs
-from strata.sources.bronze import PARTITIONS
 from strata.sources.catalog import table
 from strata.sources.tables import SnapshotTable, complete_snapshots, snapshot_rows
 from strata.sources.workspace import new_workspace
@@ -89,65 +86,3 @@ def read_evolved(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def compact_partition_dirs(spark: SparkSession, root: str) -> list[str]:
-    """year=/month=/day= folders under a bronze root."""
-    days = []
-    for y in fs.list_dirs(spark, root):
-        if not y.startswith("year="):
-            continue
-        for m in fs.list_dirs(spark, f"{root}/{y}"):
-            if not m.startswith("month="):
-                continue
-            for d in fs.list_dirs(spark, f"{root}/{y}/{m}"):
-                if d.startswith("day="):
-                    days.append(f"{y}/{m}/{d}")
-    return sorted(days)
-
-
-def compact_bronze(spark: SparkSession, root: str) -> list[str]:
-    """Rewrite each day folder's many small files into few larger ones, keeping every
-    non-empty line exactly once. Returns the compacted day folders. Adaptive execution splits
-    a large day into several files of its advisory partition size.
-
-    All days are rewritten in one job into a hidden staging folder under root (names
-    starting with '_' are skipped by readers) and committed; only then is each day
-    swapped: its new files are moved in, then its old files removed. Lines are read and
-    written with '\n' as the only separator, and the folder names are taken from the
-    file paths, so text and folder values stay exactly as they were.
-
-    Without a table format the swap of one day is a short sequence of file renames and
-    deletes, not one atomic step: a reader listing that folder in that moment can see
-    the day's lines twice.
-    """
-    staging = f"{root.rstrip('/')}/_compact-{uuid.uuid4().hex[:8]}"
-    days = compact_partition_dirs(spark, root)
-    if not days:
-        return []
-    lines = spark.read.option("lineSep", "\n").text([f"{root}/{d}" for d in days])
-    path = F.col("_metadata.file_path")
-    folders = {p: F.regexp_extract(path, rf"/{p}=([^/]+)/", 1) for p in PARTITIONS}
-    rows = lines.where(F.col("value") != F.lit("")).select("value", *[c.alias(p) for p, c in folders.items()])
-    (
-        rows.hint("rebalance", *PARTITIONS)
-        .write.mode("overwrite")
-        .option("lineSep", "\n")
-        .partitionBy(*PARTITIONS)
-        .text(staging)
-    )
-    for day in compact_partition_dirs(spark, staging):
-        old = fs.list_files(spark, f"{root}/{day}")
-        for path_, _, _ in fs.list_files(spark, f"{staging}/{day}"):
-            target = f"{root}/{day}/compacted-{path_.rsplit('/', 1)[1]}"
-            if not fs.rename(spark, path_, target):
-                raise OSError(f"could not move {path_} to {target}; the day's old files are all kept")
-        for path_, _, _ in old:
-            fs.delete(spark, path_)
-    fs.delete(spark, staging)
-    return days
-
-
-def read_bronze_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of the bronze files under root with its date folder values."""
-    return spark.read.option("lineSep", "\n").text(root).withColumnRenamed("value", "line")

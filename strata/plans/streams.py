@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.plans.payloads import landing_rows
 from strata.schemas import GOLD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from strata.sources.catalog import stream_table, table
 from strata.sources.runlog import run_times
@@ -57,15 +58,9 @@ def streaming_bronze_landing(spark: SparkSession, tables_dir: str, workspace: st
     """Land fetched responses continuously (validate, stamp with fetch time, write
     date-partitioned bronze, quarantine rejects); returns the landed records."""
     ws = workspace or new_workspace(spark, "landing-stream")
-    queries = start_landing(
-        stream_table(spark, tables_dir, "api_payloads"),
-        f"{ws}/bronze",
-        f"{ws}/manifest",
-        f"{ws}/quarantine",
-        f"{ws}/checkpoint",
-    )
-    _await(queries)
-    return spark.read.parquet(f"{ws}/manifest").select("fetch_id", "record", "year", "month", "day")
+    paths = [f"{ws}/{part}" for part in ("responses", "bronze", "quarantine", "checkpoint")]
+    _await(start_landing(stream_table(spark, tables_dir, "api_payloads"), *paths))
+    return landing_rows(spark.read.parquet(paths[0]))
 
 
 def streaming_hourly_arrivals(

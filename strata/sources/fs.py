@@ -65,3 +65,23 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     fs, p = _fs_and_path(spark, pattern)
     found = fs.globStatus(p)
     return [st.getPath().toString() for st in found] if found is not None else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; it appears under its name only once it is complete."""
+    fs, p = _fs_and_path(spark, path)
+    draft = p.suffix(".tmp")
+    out = fs.create(draft, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if not fs.rename(draft, p):
+        raise OSError(f"could not create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_and_path(spark, path)
+    source = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()

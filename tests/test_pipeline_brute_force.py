@@ -11,6 +11,7 @@ import pytest
 
 from strata.plans import feed as feed_jobs
 from strata.plans import loads, payloads, streams
+from strata.sources.bronze import compact, read_lines
 
 T = datetime(2024, 4, 1, tzinfo=timezone.utc)
 T_TEXT = "2024-04-01T00:00:00.000000"
@@ -159,6 +160,10 @@ def test_streaming_landing_equals_batch_ingest(spark, folder, workspace):
     assert key(stream) == key(batch)
     again = streams.streaming_bronze_landing(spark, folder, f"{workspace}/stream")  # restart: nothing new
     assert key(again) == key(batch)
+    # streamed files are plain bronze: compacted, they hold the same records
+    compact(spark, f"{workspace}/stream/bronze")
+    stored = [json.dumps(json.loads(r.value), sort_keys=True) for r in read_lines(spark, f"{workspace}/stream/bronze").collect()]
+    assert sorted(stored) == sorted(record for _, record, *_ in key(batch))
     rejected = {(r.fetch_id, r.reason) for r in payloads.validate_payloads(spark, folder).where("NOT accepted").collect()}
     for side in ("batch", "stream"):
         stored = spark.read.parquet(f"{workspace}/{side}/quarantine").select("fetch_id", "reason").collect()

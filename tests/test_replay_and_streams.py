@@ -5,13 +5,17 @@ import json
 import os
 from datetime import datetime, timedelta, timezone
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from strata.plans.loads import replay_full_reload, replay_runs_sequentially
 from strata.plans.stages import load_runs_in_order, silver_batch, upsert_silver
 from strata.schemas import SILVER_SCHEMA
+from strata.sources import fs
+from strata.sources.bronze import read_lines
 from strata.sources.tables import SnapshotTable
 from strata.streaming.incremental import start_incremental_load
+from strata.streaming.landing import start_landing
 
 FEED = "userId int, id long, title string, body string, _ingestion_time string, year int, month int, day int, run_id long"
 
@@ -89,6 +93,31 @@ def test_stream_resumes_without_repeating(spark, workspace):
     assert rows(store.current()) == rows(load_runs_in_order(target(spark), feed(spark), "run_id", times(spark)))
 
 
+def test_landing_stream_stopped_while_it_publishes(spark, workspace, monkeypatch):
+    # made-up responses over three days, so that a batch has several files to move
+    rows = [(i, "u", datetime(2024, 3, 1 + i % 3, tzinfo=timezone.utc), 200, json.dumps([{"id": i}, {"id": i}])) for i in range(9)]
+    payloads = spark.createDataFrame(rows, "fetch_id long, url string, requested_at timestamp, status int, body string")
+    payloads.coalesce(1).write.parquet(f"{workspace}/payloads")
+    paths = [f"{workspace}/{part}" for part in ("responses", "bronze", "quarantine", "checkpoint")]
+    move, moved = fs.rename, []
+
+    def stopping(spark, source, target):
+        if "/landed/" in source:
+            moved.append(target)
+            if len(moved) == 2:
+                raise OSError("stopped")
+        return move(spark, source, target)
+
+    monkeypatch.setattr(fs, "rename", stopping)
+    for _ in range(2):
+        query = start_landing(spark.readStream.schema(payloads.schema).parquet(f"{workspace}/payloads"), *paths)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            assert len(moved) == 2
+    assert sorted(json.loads(r.value)["id"] for r in read_lines(spark, paths[1]).collect()) == sorted([*range(9)] * 2)
+
+
 def test_hourly_run_retry_and_failed_stage(spark, workspace):
     import pytest
 

@@ -6,10 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans.payloads import bronze_records, classify_payloads, explode_records
+from strata.plans.payloads import classify_payloads, explode_records, landing_rows, stamped_responses
 from strata.schemas import BRONZE_READ_SCHEMA, SILVER_SCHEMA
 from strata.sources import fs
-from strata.sources.bronze import parse_bronze_lines, read_bronze, write_bronze
+from strata.sources.bronze import compact, parse_bronze_lines, read_bronze, read_lines, write_bronze
 from strata.sources.http import fetch_json
 from strata.sources.tables import SnapshotTable
 
@@ -59,14 +59,13 @@ def test_payload_rules(spark):
     ).withColumn("requested_at", F.lit("2024-03-05T23:59:59Z").cast("timestamp"))
     got = {r.fetch_id: (r.reason, r.record_count) for r in classify_payloads(df).collect()}
     assert got == {f: (reason, n) for f, _, _, reason, n in bodies}
-    landed = bronze_records(df).collect()
+    landed = landing_rows(stamped_responses(df)).collect()
     recs = sorted((r.fetch_id, json.loads(r.record)) for r in landed)
     assert recs[0][1] == {"id": 1, "n": {"a": [1, None]}, "z": None, "_ingestion_time": "2024-03-05T23:59:59.000000"}
     assert recs[1][1] == {"id": 1, "_ingestion_time": "2024-03-05T23:59:59.000000"}
     assert {(r.year, r.month, r.day) for r in landed} == {("2024", "03", "05")}
-    bad = df.where("fetch_id = 5").withColumn("status", F.lit(200))
     with pytest.raises(Exception, match="not a JSON object"):
-        explode_records(bad, ["fetch_id"]).collect()
+        explode_records(classify_payloads(df), ["fetch_id"], strict=True).collect()
 
 
 def test_landing_is_lossless(spark, workspace):
@@ -119,8 +118,6 @@ def test_snapshot_retry_and_partial_write(spark, workspace):
 
 
 def test_compaction_keeps_every_line_once(spark, workspace):
-    from strata.plans.maintenance import compact_bronze, read_bronze_lines
-
     root = f"{workspace}/bronze"
     # made-up lines, including a repeat, a carriage return inside a line and an empty line
     for i, chunk in enumerate([["a", "b"], ["b", "c\rd"], ["", "e"]]):
@@ -128,15 +125,61 @@ def test_compaction_keeps_every_line_once(spark, workspace):
         os.makedirs(day, exist_ok=True)
         with open(os.path.join(day, f"posts_{i}.json"), "w", encoding="utf-8", newline="") as fh:
             fh.write("\n".join(chunk) + "\n")
-    before = sorted((r.day, r.line) for r in read_bronze_lines(spark, root).where("line <> ''").collect())
-    assert compact_bronze(spark, root) == ["year=2024/month=03/day=05", "year=2024/month=03/day=06"]
-    after = sorted((r.day, r.line) for r in read_bronze_lines(spark, root).collect())
+    before = sorted((r.day, r.value) for r in read_lines(spark, root).where("value <> ''").collect())
+    assert compact(spark, root) == ["year=2024/month=03/day=05", "year=2024/month=03/day=06"]
+    after = sorted((r.day, r.value) for r in read_lines(spark, root).collect())
     assert after == before == [(5, "a"), (5, "b"), (5, "b"), (5, "c\rd"), (6, "e")]
     for d in ("day=05", "day=06"):
-        assert len(fs.list_files(spark, os.path.join(root, "year=2024", "month=03", d))) == 1
+        files = fs.list_files(spark, os.path.join(root, "year=2024", "month=03", d))
+        assert len(files) == 1 and "/compacted-" in files[0][0]
     assert not [n for n in os.listdir(root) if n.startswith("_compact")]
 
 
+def test_compaction_stopped_at_any_step(spark, workspace, monkeypatch):
+    class Stopped(Exception):
+        pass
+
+    def lines():
+        return sorted((r.day, r.value) for r in read_lines(spark, root).collect())
+
+    done = {name: getattr(fs, name) for name in ("rename", "write_text")}
+    for last_step in range(100):
+        root = f"{workspace}/{last_step}/bronze"
+        for day, name, text in ((5, "a b", "1\n2\n"), (5, "c", "2\n"), (6, "d", "3\n")):  # made-up landed files
+            folder = os.path.join(root, "year=2024", "month=03", f"day={day:02d}")
+            os.makedirs(folder, exist_ok=True)
+            with open(os.path.join(folder, f"{name}.json"), "w") as f:
+                f.write(text)
+        want, steps = [(5, "1"), (5, "2"), (5, "2"), (6, "3")], 0
+
+        def step(name):
+            def call(*args):
+                nonlocal steps
+                assert lines() == want  # what a reader finds just before this step
+                if steps == last_step:
+                    raise Stopped
+                steps += 1
+                return done[name](*args)
+
+            return call
+
+        for name in done:
+            monkeypatch.setattr(fs, name, step(name))
+        try:
+            compact(spark, root)
+            finished = True
+        except Stopped:
+            finished = False
+        monkeypatch.undo()
+        assert lines() == want
+        compact(spark, root)
+        assert lines() == want
+        assert all("/compacted-" in f[0] for day in ("05", "06") for f in fs.list_files(spark, f"{root}/year=2024/month=03/day={day}"))
+        if finished:
+            break
+    assert finished and last_step == 9
+
+
 def test_bucketed_snapshots_merge_without_shuffling_the_table(spark, workspace):
     from strata.plans.stages import silver_batch, upsert_silver
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.json import is_json, line_fields
 from strata.plans.near_duplicates import minhash, near_duplicate_groups
-from strata.plans.payloads import classify_payloads, explode_records
+from strata.plans.payloads import classify_payloads, explode_records, landing_rows, stamped_responses
 from strata.schemas import SILVER_SCHEMA
 from strata.sources.http import fetch_json
 from strata.sources.tables import SnapshotTable
@@ -26,12 +26,28 @@ def test_payloads_are_json_as_a_whole(spark):
         "": "not_json",
         '{"id":1}': "not_array",
         "null": "not_array",
+        "'abc'": "not_json",
+        "{'id':1}": "not_json",
+        '[{"id":1,"id":2}]': "ok",
+        '[{"id":1,"n":{"a":1,"a":2}}]': "ok",
+        '[{"id":1},null]': "non_object_element",
+        '["{}"]': "non_object_element",
         "[1]": "non_object_element",
     }
     rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "fetch_id long, status int, body string")
     found = classify_payloads(rows)
     assert [r.reason for r in found.orderBy("fetch_id").collect()] == list(bodies.values())
-    assert explode_records(found.where("accepted"), ["fetch_id"]).count() == 3
+    records = explode_records(found, ["fetch_id"]).select(F.to_json("record")).collect()
+    assert sorted(r[0] for r in records) == ['{"id":1,"n":{"a":2}}', '{"id":1}', '{"id":1}', '{"id":2}', '{"id":2}']
+
+
+def test_bodies_are_parsed_once(spark):
+    rows = spark.createDataFrame([(1, "u", 200, '[{"id":1,"id":2,"_ingestion_time":"old"}]')], "fetch_id long, url string, status int, body string")
+    responses = stamped_responses(rows.withColumn("requested_at", F.timestamp_seconds(F.lit(0))))
+    assert [r.record for r in landing_rows(responses).collect()] == ['{"id":2,"_ingestion_time":"1970-01-01T00:00:00.000000"}']
+    for frame in (responses, explode_records(classify_payloads(rows), ["fetch_id"])):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrayType(MapType(StringType,VariantType") == 1
 
 
 def test_large_body(spark):
@@ -44,7 +60,7 @@ def test_lines_are_one_object(spark):
     lines = ['{"id":1}', '{"id":1} x', '{"id":1}{"id":2}', '{"id":1},{"id":2}', "{'id':1}", "  ", "[1]"]
     rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "n int, line string").orderBy("n")
     assert [r.id for r in rows.select(line_fields("line")["id"].alias("id")).collect()] == [1, None, None, None, None, None, None]
-    assert [r[0] for r in rows.where("n != 4").select(is_json("line")).collect()] == [True, False, False, False, False, True]
+    assert [r[0] for r in rows.select(is_json("line")).collect()] == [True, False, False, False, False, False, True]
 
 
 def test_bucket_count_stays_with_the_table(spark, workspace):
