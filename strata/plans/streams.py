@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans.payloads import landing_rows
+from strata.plans.versions import SilverVersions, start_versioned_load
 from strata.schemas import GOLD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from strata.sources.catalog import stream_table, table
 from strata.sources.runlog import run_times
@@ -23,34 +24,44 @@ def _await(queries) -> None:
             raise q.exception()
 
 
-def _incremental(spark: SparkSession, tables_dir: str, ws: str, with_gold: bool):
-    history = table(spark, tables_dir, "silver_history")
+def _start_and_times(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(current silver, run times) that loads of the feed start from."""
     runs = table(spark, tables_dir, "load_runs")
-    initial = current_state(history, runs, "silver")[1].select(*SILVER_COLUMNS)
-    times = run_times(runs).withColumnRenamed("scheduled_at", "updated_at")
-    # bucketed by id: from the second micro-batch on, each merge reads the previous
-    # snapshot already partitioned by id and shuffles only the batch
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    silver = SnapshotTable(spark, f"{ws}/silver", SILVER_SCHEMA, bucket_by="id", buckets=buckets)
-    gold = SnapshotTable(spark, f"{ws}/gold", GOLD_SCHEMA) if with_gold else None
-    q = start_incremental_load(
-        stream_table(spark, tables_dir, "post_feed"), silver, times, f"{ws}/checkpoint", initial=initial, gold=gold
-    )
-    _await(q)
-    return silver, gold
+    initial = current_state(table(spark, tables_dir, "silver_history"), runs, "silver")[1].select(*SILVER_COLUMNS)
+    return initial, run_times(runs).withColumnRenamed("scheduled_at", "updated_at")
+
+
+def _load_versions(spark: SparkSession, tables_dir: str, ws: str) -> SilverVersions:
+    initial, times = _start_and_times(spark, tables_dir)
+    silver = SilverVersions(spark, f"{ws}/silver_versions")
+    if not silver.loads.exists():
+        silver.start(initial)
+    _await(start_versioned_load(stream_table(spark, tables_dir, "post_feed"), silver, times, f"{ws}/checkpoint"))
+    return silver
 
 
 def incremental_silver_load(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
-    """Load the feed into current silver as a stream, one snapshot per micro-batch, runs
-    applied in order; returns silver after the last batch."""
-    silver, _ = _incremental(spark, tables_dir, workspace or new_workspace(spark, "incremental"), False)
-    return silver.current()
+    """Load the feed into current silver as a stream, each run on top of the one before; returns
+    silver after the last run. Its state after every other run stays readable too."""
+    return _load_versions(spark, tables_dir, workspace or new_workspace(spark, "incremental")).current()
+
+
+def silver_at_every_run(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """The same load, told as the versions of silver rows with the runs from and to which each held."""
+    return _load_versions(spark, tables_dir, workspace or new_workspace(spark, "versions")).versions()
 
 
 def streaming_posts_per_user(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Load the feed into silver as a stream and refresh gold after every batch; returns
     the final posts per user."""
-    _, gold = _incremental(spark, tables_dir, workspace or new_workspace(spark, "incremental-gold"), True)
+    ws = workspace or new_workspace(spark, "incremental-gold")
+    initial, times = _start_and_times(spark, tables_dir)
+    # bucketed by id: from the second micro-batch on, each merge reads the previous
+    # snapshot already partitioned by id and shuffles only the batch
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    silver = SnapshotTable(spark, f"{ws}/silver", SILVER_SCHEMA, bucket_by="id", buckets=buckets)
+    gold = SnapshotTable(spark, f"{ws}/gold", GOLD_SCHEMA)
+    _await(start_incremental_load(stream_table(spark, tables_dir, "post_feed"), silver, times, f"{ws}/checkpoint", initial=initial, gold=gold))
     return gold.current().select("user_id", "post_count")
 
 

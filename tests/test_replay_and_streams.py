@@ -5,11 +5,13 @@ import json
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from strata.plans.loads import replay_full_reload, replay_runs_sequentially
 from strata.plans.stages import load_runs_in_order, silver_batch, upsert_silver
+from strata.plans.versions import SilverVersions, start_versioned_load
 from strata.schemas import SILVER_SCHEMA
 from strata.sources import fs
 from strata.sources.bronze import read_lines
@@ -93,6 +95,33 @@ def test_stream_resumes_without_repeating(spark, workspace):
     assert rows(store.current()) == rows(load_runs_in_order(target(spark), feed(spark), "run_id", times(spark)))
 
 
+def test_silver_is_readable_as_of_every_run(spark, workspace):
+    src = f"{workspace}/feed"
+    start = target(spark).union(target(spark)).union(spark.createDataFrame([(6, 1, "twin", "tb", "s1", None)], SILVER_SCHEMA))
+
+    def run_stream():
+        stream = spark.readStream.schema(feed(spark).schema).parquet(f"{src}/*")
+        start_versioned_load(stream, silver, times(spark), f"{workspace}/ck").awaitTermination()
+
+    silver = SilverVersions(spark, f"{workspace}/versions")
+    silver.start(start)
+    for part, runs in enumerate(["run_id <= 2", "run_id > 2"]):
+        feed(spark).where(runs).write.parquet(f"{src}/part={part}")
+        run_stream()
+        run_stream()  # nothing new
+    # a batch that is loaded again after a stop replaces its own rows
+    silver.append(feed(spark).where("run_id > 2"), times(spark), 2)
+    state = start
+    assert rows(silver.as_of(0)) == rows(state)
+    for run, time in times(spark).collect():
+        state = upsert_silver(state, silver_batch(feed(spark).where(F.col("run_id") == run), F.lit(time).cast("timestamp"))).checkpoint()
+        assert rows(silver.as_of(run)) == rows(state)
+    assert rows(silver.current()) == rows(state)
+    assert silver.loads.history().count() == start.count() + 4 + 7 + 1
+    with pytest.raises(ValueError, match="comes after"):
+        silver.append(feed(spark).where("run_id = 1"), times(spark), 3)
+
+
 def test_landing_stream_stopped_while_it_publishes(spark, workspace, monkeypatch):
     # made-up responses over three days, so that a batch has several files to move
     rows = [(i, "u", datetime(2024, 3, 1 + i % 3, tzinfo=timezone.utc), 200, json.dumps([{"id": i}, {"id": i}])) for i in range(9)]
@@ -119,8 +148,6 @@ def test_landing_stream_stopped_while_it_publishes(spark, workspace, monkeypatch
 
 
 def test_hourly_run_retry_and_failed_stage(spark, workspace):
-    import pytest
-
     from strata.plans.loads import StageFailed, hourly_run
 
     # made-up responses: one accepted body with a repeated id, one rejected
