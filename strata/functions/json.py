@@ -75,6 +75,12 @@ def json_records(text: Column | str) -> Column:
     return F.transform(records, _last_of_equal_names)
 
 
+def json_fields(text: Column | str) -> Column:
+    """The top-level fields of JSON object text as a map of VARIANTs; NULL for any other text. Of
+    fields with the same name the last is kept."""
+    return _last_of_equal_names(_whole(_col(text), "map<string,variant>", '{"%s":0}', lambda end, mark: F.array_contains(F.map_keys(end), mark))[0])
+
+
 def _last_of_equal_names(fields: Column) -> Column:
     names, later = F.map_keys(fields), lambda n: F.slice(F.map_keys(fields), n + 2, F.size(fields))
     once = F.filter(F.map_entries(fields), lambda field, n: ~F.array_contains(later(n), field["key"]))
