@@ -1,14 +1,12 @@
 """Near-duplicate posts: reposts of nearly the same text under different ids.
 
-Texts are cut into word 3-gram shingles; a MinHash signature estimates their Jaccard
-similarity and banding turns similar signatures into shared bucket keys. Within a
-bucket every member is compared only with the bucket's smallest id (a star, never all
-pairs) by the exact Jaccard similarity of the two shingle sets; members below the
-threshold are compared again among themselves until none are left. A member that left with
-an id may also resemble one that stayed, so those of them whose groups are still apart are
-compared as well: texts that share a bucket and are similar always end in one group. Groups are
-the connected components of the kept links, found by passing on the smallest id, and the label of
-each label, until nothing changes.
+Texts are compared by the Jaccard similarity of their word n-grams. Two similar texts share at least one
+of their rarest n-grams, so only posts that share one are candidates; what many posts have in common,
+such as a standard reply that they quote, makes none. Equal texts are represented by
+one. Candidates are first compared with three posts per n-gram, which joins large groups of
+variants without comparing all pairs; then those that are still in different groups are compared with each
+other. So no link between groups is missed. Groups are the connected components of the links, found by
+passing on the smallest id, and the label of each label, until nothing changes.
 """
 
 from __future__ import annotations
@@ -17,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.history import current_silver
-from strata.sources.workspace import checkpoint_root
+from strata.sources.workspace import stored
 
 
-def shingles(text: Column, n: int = 3) -> Column:
+def shingles(text: Column, n: int = 5) -> Column:
     """Distinct lower-case word n-grams of a text (the whole text when shorter).
 
     The n-grams are built by zipping n shifted slices of the word array, so the word
@@ -34,15 +32,6 @@ def shingles(text: Column, n: int = 3) -> Column:
     return F.array_distinct(F.filter(grams, lambda g: g != F.lit("")))
 
 
-def minhash(sh: Column, hashes: int) -> Column:
-    """MinHash signature: for each seeded hash, the smallest hash over the shingles."""
-
-    def seeded(seed: int):
-        return lambda s: F.xxhash64(s, F.lit(seed))
-
-    return F.array(*[F.array_min(F.transform(sh, seeded(i))) for i in range(hashes)])
-
-
 def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
@@ -50,76 +39,73 @@ def jaccard(a: Column, b: Column) -> Column:
 def _components(links: DataFrame) -> DataFrame:
     """(id, label) for every id of `links` (id, rep): the smallest id it is linked to, over others too."""
     edges = links.unionByName(links.select(F.col("rep").alias("id"), F.col("id").alias("rep")))
-    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
+    labels = stored(edges.select("id").distinct().withColumn("label", F.col("id")))
     while True:
         pushed = edges.join(labels.withColumnRenamed("id", "rep"), "rep").select("id", "label")
-        low = labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+        low = stored(labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label")))
         further = low.select(F.col("id").alias("label"), F.col("label").alias("next"))
-        new = low.join(further, "label").select("id", F.least("label", "next").alias("label")).checkpoint()
+        new = stored(low.join(further, "label").select("id", F.least("label", "next").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if not changed:
             return labels
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    id_col: str,
-    text_col: str,
-    threshold: float = 0.8,
-    bands: int = 16,
-    rows_per_band: int = 4,
-) -> DataFrame:
+def _rare_grams(sets: DataFrame, threshold: float) -> DataFrame:
+    """(gram, id, size, short): the rarest n-grams of every set, without those that no other set has.
+
+    Sets that are similar enough share a certain part of their n-grams, so at least one lies among the
+    rarest of both. How many count follows from the size and the threshold; of the smaller set of
+    a pair fewer do, which are marked as short.
+    """
+    grams = sets.select("id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    shared = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    in_order = F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "gram")))
+    ranked = grams.join(shared, "gram", "left").groupBy("id", "size").agg(in_order.alias("grams"))
+
+    def rarest(share: float) -> Column:
+        return (F.col("size") - F.ceil(F.col("size") * share - 1e-9) + 1).cast("int")
+
+    rare = ranked.select("id", "size", F.posexplode(F.slice("grams", F.lit(1), rarest(threshold))).alias("at", "g"))
+    return rare.where("g.n > 1").select("g.gram", "id", "size", (F.col("at") < rarest(2 * threshold / (1 + threshold))).alias("short"))
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """(id, group_id, group_size) for every id whose text is within `threshold` Jaccard
-    similarity of another id's, linked transitively; group_id is the group's smallest id."""
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    sh = docs.select(F.col(id_col).alias("id"), shingles(F.col(text_col)).alias("sh")).where(F.size("sh") > 0)
-    sig = sh.select("id", minhash(F.col("sh"), bands * rows_per_band).alias("sig"))
-    keys = F.array(
-        *[
-            F.xxhash64(F.lit(b), F.slice(F.col("sig"), b * rows_per_band + 1, rows_per_band))
-            for b in range(bands)
-        ]
-    )
-    members = sig.select("id", F.posexplode(keys).alias("band", "bucket")).checkpoint()
-    a = sh.select(F.col("id").alias("id"), F.col("sh").alias("sh_a"))
-    b = sh.select(F.col("id").alias("rep"), F.col("sh").alias("sh_b"))
+    similarity of another id's, linked transitively; group_id is the group's smallest id.
+    Similarity is that of the texts' sets of `words` words in a row. Texts without a word are in no group."""
+    grams = F.transform(shingles(F.col(text_col), words), lambda gram: F.xxhash64(gram))
+    texts = docs.select(F.col(id_col).alias("id"), F.array_sort(grams).alias("grams")).where(F.size("grams") > 0)
+    texts = texts.withColumn("key", F.sha1(F.array_join("grams", ",")))
+    sets = stored(texts.groupBy("key").agg(F.min("id").alias("id"), F.any_value("grams").alias("grams")))
+    copies = texts.select("id", "key").join(sets.select("key", F.col("id").alias("rep")), "key").where("id != rep").select("id", "rep")
+    rare = stored(_rare_grams(sets, threshold))
 
     def similar(pairs: DataFrame) -> DataFrame:
+        a, b = sets.select("id", F.col("grams").alias("a")), sets.select(F.col("id").alias("rep"), F.col("grams").alias("b"))
         both = pairs.select("id", "rep").distinct().join(a, "id").join(b, "rep")
-        return both.where(jaccard(F.col("sh_a"), F.col("sh_b")) >= threshold).select("id", "rep").checkpoint()
-
-    kept = sig.select("id", F.col("id").alias("rep")).limit(0)
-    compared = None
-    while True:
-        reps = members.groupBy("band", "bucket").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("n")).where("n >= 2").drop("n")
-        links = members.join(reps, ["band", "bucket"]).where(F.col("id") != F.col("rep")).checkpoint()
-        if links.isEmpty():
-            break
-        found = similar(links)
-        kept = found if compared is None else kept.unionByName(found)
-        compared = links if compared is None else compared.unionByName(links)
-        members = links.join(found, ["id", "rep"], "left_anti").select("id", "band", "bucket")
-    kept = kept.distinct().checkpoint()
-    labels = _components(kept)
-    if compared is not None:
-        compared = compared.checkpoint()
-        joined, stayed = (compared.join(kept, ["id", "rep"], how) for how in ("left_semi", "left_anti"))
-        own, other = labels.withColumnRenamed("label", "own"), labels.select(F.col("id").alias("rep"), F.col("label").alias("other"))
-        # a rep without a label resembled nobody, so nobody left its bucket with it
-        apart = stayed.join(other, "rep").join(own, "id", "left").where(~F.col("own").eqNullSafe(F.col("other")))
-        missed = apart.select("band", "bucket", "rep", "id").join(joined.withColumnRenamed("id", "near"), ["band", "bucket", "rep"])
-        found = similar(missed.select("id", F.col("near").alias("rep")))
-        if not found.isEmpty():
-            labels = _components(kept.unionByName(found).distinct().checkpoint())
+        return both.where(jaccard(F.col("a"), F.col("b")) >= threshold).select("id", "rep")
+
+    picks = F.array(*[F.min_by("id", F.xxhash64("id", F.lit(n))) for n in range(3)])
+    reps = rare.where("short").groupBy("gram").agg(F.array_distinct(picks).alias("reps")).select("gram", F.explode("reps").alias("rep"))
+    links = stored(copies.unionByName(similar(rare.join(reps, "gram").where("id != rep"))))
+    labels = _components(links)
+
+    placed = rare.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    mixed = placed.groupBy("gram").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed").select("gram")
+    placed = stored(placed.join(mixed, "gram"))
+    smaller = placed.where("short").select("gram", F.col("id").alias("rep"), F.col("size").alias("rep_size"), F.col("label").alias("rep_label"))
+    apart = placed.join(smaller, "gram").where("label != rep_label and rep_size <= size").where(F.col("rep_size") >= F.col("size") * threshold - 1e-9)
+    missed = stored(similar(apart))
+    if not missed.isEmpty():
+        labels = _components(links.unionByName(missed))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
 
 
 def near_duplicate_posts(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Posts of current silver whose title and body are nearly the same as another post's
-    (word 3-gram Jaccard similarity at least `threshold`), grouped."""
+    (Jaccard similarity of their runs of five words at least `threshold`), grouped."""
     silver = current_silver(spark, tables_dir).where(F.col("id").isNotNull())
     text = F.concat_ws("\n", F.coalesce("title", F.lit("")), F.coalesce("body", F.lit("")))
     docs = silver.select("id", text.alias("text")).dropDuplicates(["id"])

@@ -178,7 +178,7 @@ def test_near_duplicates_match_brute_force_pairs(spark):
         7: "",
     }
     df = spark.createDataFrame(list(texts.items()), "id long, text string")
-    got = {r.id: r.group_id for r in near_duplicate_groups(df, "id", "text", 0.8).collect()}
+    got = {r.id: r.group_id for r in near_duplicate_groups(df, "id", "text", 0.8, words=3).collect()}
 
     def grams(t):
         w = t.lower().split()
