@@ -51,10 +51,12 @@ def occurrence_distance(pattern: str, text: str, most: int) -> int | None:
 
 
 class ItemIndex:
-    """All pieces of a bounded block of test items in one automaton."""
+    """All pieces of a bounded block of test items in one automaton. Items shorter than `whole_chars`
+    match only as whole words and without edits."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(item_id, text, int(len(text) * error_rate)) for item_id, text in items]
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, whole_chars: int = 0):
+        self.whole_chars = whole_chars
+        self.items = [(item_id, text, int(len(text) * error_rate) if len(text) >= whole_chars else 0) for item_id, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -78,6 +80,10 @@ class ItemIndex:
                 if (n, start) in tried:
                     continue
                 tried.add((n, start))
+                if len(item) < self.whole_chars:
+                    if f" {item} " in f" {text[max(0, start - 1) : end + 2]} ":
+                        best[n] = 0
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     best[n] = 0
                     continue
@@ -88,11 +94,11 @@ class ItemIndex:
         return best
 
 
-def _blocks(items: DataFrame, min_chars: int, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in items.toLocalIterator():
         text = canonical(row["text"])
-        if row["item"] is None or len(text) < min_chars:
+        if row["item"] is None or not text:
             continue
         if block and size + len(text) > block_chars:
             yield block
@@ -107,7 +113,7 @@ def contaminated(
     docs: DataFrame,
     items: DataFrame,
     error_rate: float = 0.05,
-    min_chars: int = 20,
+    whole_chars: int = 20,
     block_chars: int = 4_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -117,8 +123,8 @@ def contaminated(
     """(id, item_id, distance) for every test item that occurs anywhere in a document with at
     most `error_rate` edits per character, both in canonical form.
 
-    Items shorter than `min_chars` say nothing about a leak and match nothing, and so do null
-    ids and null or empty texts. The items are sent to the tasks in blocks of at most
+    Items shorter than `whole_chars` have to occur as whole words and without edits. Null ids and null
+    or empty texts match nothing. The items are sent to the tasks in blocks of at most
     `block_chars`, each a pass over the documents, so a benchmark of any size fits. Documents
     aren't shuffled. Repeated documents are reported as often as given, repeated items once.
     """
@@ -126,11 +132,11 @@ def contaminated(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     schema = f"`{id_col}` long, item_id long, distance int"
     spark, out = docs.sparkSession, None
-    for block in _blocks(wanted, min_chars, block_chars):
+    for block in _blocks(wanted, block_chars):
         sent = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
-            index = ItemIndex(sent.value, error_rate)
+            index = ItemIndex(sent.value, error_rate, whole_chars)
             for batch in batches:
                 found = []
                 for doc_id, text in zip(batch["id"], batch["text"], strict=True):

@@ -3,43 +3,59 @@
 Pages of one host are made by few templates. Their token streams are aligned one after the
 other: text that differs becomes a slot, a stretch that only some pages have becomes optional, and
 neighbouring repeats of a stretch become one repeated group. What results is a regular expression
-without alternatives, the host's wrapper. Its slots tell which part of the pages
-holds their main text, and pages are read through it.
+without alternatives, the host's wrapper. Text that all pages have in the same place belongs to the
+template, as a notice does that each article repeats. The part of the pages that holds most of the rest
+is their main text, less the regions whose tags or names say that they are menus, adverts or the like.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 from difflib import SequenceMatcher
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.batches import read_table, saved
+from strata.llm.batches import read_table, saved, spread_join
 
+#: What stands in a tag behind its name. A tag that isn't closed before the next one begins is text, so
+#: every character is looked at a few times at most.
+_INSIDE = r"(?:\"[^\"]*+\"|'[^']*+'|[^'\"<>])*+"
 _TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|[^<]+|<",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg)\b{_INSIDE}>.*?(?:</\1\s*>|\Z)|<[!?][^<>]*+>"
+    rf"|<(/?)([a-zA-Z][\w:-]*+)({_INSIDE})>|[^<]+|<",
     re.S | re.I,
 )
+#: Regions nested deeper belong to the one at this depth.
+DEPTH = 100
 _NAMES = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Tags within running text; all others begin or end a block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags whose end may be left out; they hold blocks of text, no regions.
 OPEN_ENDED = set("p li dt dd tr td th thead tbody tfoot option h1 h2 h3 h4 h5 h6".split())
-#: Regions that never hold main text, by tag and by words in class, id or role.
+#: Regions that never hold main text, by tag and by class, id or role. A name counts if it consists of
+#: such words and of words for layout; `has-sidebar` and `comments-open` tell of the page, not of a region.
 ASIDE_TAGS = set("nav header footer aside form button select dialog menu head title".split())
-ASIDE_WORDS = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter|notices?"
-    r"|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:[^a-z]|$)"
+_ASIDE = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter|notices?"
+    r"|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)"
 )
+_LAYOUT = (
+    r"(?:site|page|main|post|posts|entry|article|articles|global|primary|secondary|top|bottom|left|right|area|bar|block|box|button|buttons|column|container|content"
+    r"|form|icons|inner|item|links?|list|outer|panel|section|slot|text|thread|unit|wrap|wrapper|0)"
+)
+ASIDE_NAME = re.compile(rf"(?:{_LAYOUT}[-_]*)*{_ASIDE}(?:[-_]*(?:{_ASIDE}|{_LAYOUT}))*")
+#: Tags that hold main text whatever they are called.
+BODY_TAGS = set("html body main article".split())
 MAIN_WORDS = re.compile(r"(?:^|[^a-z])(?:article|articlebody|main|post-?(?:body|content)|entry-?content|story)(?:[^a-z]|$)")
 
 
@@ -47,6 +63,7 @@ def tokens(page: str | None) -> Iterator[tuple[str, str, str]]:
     """(kind, path, value) of a page: 'open' and 'close' of blocks and regions, 'text'. The path names
     the open regions from the outside in, each by its tag and the names it carries."""
     stack: list[tuple[str, str]] = []
+    deeper: dict[str, int] = defaultdict(int)
     path = ""
     for match in _TOKENS.finditer(page or ""):
         token, tag = match[0], (match[3] or "").lower()
@@ -59,7 +76,9 @@ def tokens(page: str | None) -> Iterator[tuple[str, str, str]]:
         if tag in INLINE:
             continue
         if match[2]:
-            if tag not in OPEN_ENDED and any(t == tag for t, _ in stack):
+            if deeper[tag]:
+                deeper[tag] -= 1
+            elif tag not in OPEN_ENDED and any(t == tag for t, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
                 path = "/".join(n for _, n in stack)
@@ -68,7 +87,11 @@ def tokens(page: str | None) -> Iterator[tuple[str, str, str]]:
         names = " ".join(sorted({(a or b or c).lower() for _, a, b, c in _NAMES.findall(match[4] or "")}))
         name = f"{tag} {re.sub(r'[0-9]+', '0', names)}".strip().replace("/", "|")
         yield "open", path, name
-        if tag not in VOID and tag not in OPEN_ENDED and not match[4].endswith("/"):
+        if tag in VOID or tag in OPEN_ENDED or match[4].endswith("/"):
+            continue
+        if len(stack) == DEPTH:
+            deeper[tag] += 1
+        else:
             stack.append((tag, name))
             path = f"{path}/{name}" if path else name
 
@@ -143,90 +166,143 @@ def slots(wrapper: list) -> set[str]:
 
 
 def is_aside(path: str) -> bool:
-    return any(x.split(" ")[0] in ASIDE_TAGS or ASIDE_WORDS.search(x.partition(" ")[2]) for x in path.split("/"))
-
-
-def main_region(wrapper: list, sizes: dict[str, int]) -> str:
-    """The region of a host's pages that holds their main text: the outermost one marked as such,
-    or else the innermost that holds most of the text outside menus, notices and the like.
-    `sizes` has the characters seen at each path."""
-    kept = {path: sizes.get(path, 0) for path in slots(wrapper) if not is_aside(path)}
-    totals: dict[str, int] = defaultdict(int)
-    for path, size in kept.items():
-        regions = path.split("/")
-        for depth in range(len(regions) + 1):
-            totals["/".join(regions[:depth])] += size
-    marked = [p for p in totals if p and (p.rpartition("/")[2].split(" ")[0] in ("article", "main") or MAIN_WORDS.search(p.rpartition("/")[2].partition(" ")[2]))]
-    articles = [p for p in marked if p.rpartition("/")[2].split(" ")[0] == "article"] or marked
-    if articles:
-        return min(articles, key=lambda p: (-totals[p], p.count("/"), p))
-    whole = totals.get("", 0)
-    return max((p for p, n in totals.items() if n >= 0.8 * whole), key=lambda p: (p.count("/") + bool(p), p), default="")
-
-
-def main_text(page: str | None, region: str) -> str:
-    """The blocks of a page that lie in `region` outside menus, notices and the like; if the
-    page has no such region, those of its whole body."""
+    for region in path.split("/"):
+        tag, *names = region.split(" ")
+        if tag in ASIDE_TAGS or (tag not in BODY_TAGS and any(ASIDE_NAME.fullmatch(name) for name in names)):
+            return True
+    return False
+
+
+def _mark(path: str, text: str) -> str:
+    """A short name for a text at its place."""
+    return hashlib.blake2b(f"{path}\n{text}".encode(), digest_size=8).hexdigest()
+
+
+@dataclass
+class Wrapper:
+    """What the pages of a host have in common.
+
+    `expression` covers their tags and slots. `shared` has the texts outside menus and the like that all
+    pages hold in the same place, with their path and length; `sizes` the characters at each path.
+    `kinds` names up to three pages with different texts: fewer don't tell a template's text
+    from an article that two pages both have.
+    """
+
+    expression: list
+    pages: int
+    kinds: list[str]
+    shared: dict[str, tuple[str, int]]
+    sizes: dict[str, int]
+
+    @classmethod
+    def of(cls, page: str | None) -> Wrapper:
+        sizes, texts = defaultdict(int), {}
+        for path, text in blocks(page):
+            sizes[path] += len(text)
+            if not is_aside(path):
+                texts[_mark(path, text)] = path, len(text)
+        return cls(template(page), 1, [_mark("", " ".join(sorted(texts)))] if texts else [], texts, sizes)
+
+    def merge(self, other: Wrapper) -> None:
+        """Cover the pages of another wrapper too. Pages without any text leave the shared texts be."""
+        if other.expression != self.expression:
+            self.expression = aligned(self.expression, other.expression)
+        if self.kinds and other.kinds:
+            self.shared = {k: v for k, v in self.shared.items() if k in other.shared}
+        else:
+            self.shared = self.shared or other.shared
+        self.kinds = sorted({*self.kinds, *other.kinds})[:3]
+        self.pages += other.pages
+        for path, size in other.sizes.items():
+            self.sizes[path] = self.sizes.get(path, 0) + size
+
+    def template_texts(self) -> dict[str, tuple[str, int]]:
+        return self.shared if len(self.kinds) == 3 else {}
+
+    def main_region(self) -> str:
+        """The region that holds the pages' main text: the outermost one marked as such, or else the
+        innermost that holds most of the text in slots outside menus, notices and the like."""
+        kept = {path: self.sizes.get(path, 0) for path in slots(self.expression) if not is_aside(path)}
+        for path, size in self.template_texts().values():
+            kept[path] = max(0, kept.get(path, 0) - size * self.pages)
+        totals: dict[str, int] = defaultdict(int)
+        for path, size in kept.items():
+            regions = path.split("/")
+            for depth in range(len(regions) + 1):
+                totals["/".join(regions[:depth])] += size
+        marked = [p for p in totals if p and (p.rpartition("/")[2].split(" ")[0] in ("article", "main") or MAIN_WORDS.search(p.rpartition("/")[2].partition(" ")[2]))]
+        articles = [p for p in marked if p.rpartition("/")[2].split(" ")[0] == "article"] or marked
+        if articles:
+            return min(articles, key=lambda p: (-totals[p], p.count("/"), p))
+        whole = totals.get("", 0)
+        return max((p for p, n in totals.items() if n >= 0.8 * whole), key=lambda p: (p.count("/") + bool(p), p), default="")
+
+
+def main_text(page: str | None, region: str, template_texts: set[str]) -> str:
+    """The blocks of a page that lie in `region`, without menus, notices and the like and without the
+    template's own texts; if the page has no such region, those of its whole body."""
     found = [(path, text) for path, text in blocks(page) if not is_aside(path)]
-    inside = [text for path, text in found if not region or path == region or path.startswith(region + "/")]
-    return " ".join(inside or [text for _, text in found])
+    inside = [x for x in found if not region or x[0] == region or x[0].startswith(region + "/")]
+    return " ".join(text for path, text in inside or found if _mark(path, text) not in template_texts)
 
 
 def _merged(parts: pd.DataFrame) -> pd.DataFrame:
     """One wrapper from those of a host's pages."""
-    wrapper, sizes = None, defaultdict(int)
-    for found, seen in zip(parts["wrapper"], parts["sizes"], strict=True):
-        wrapper = json.loads(found) if wrapper is None else aligned(wrapper, json.loads(found))
-        for path, size in json.loads(seen).items():
-            sizes[path] += size
-    return pd.DataFrame({"host": [parts["host"].iloc[0]], "wrapper": [json.dumps(wrapper)], "sizes": [json.dumps(sizes)]})
+    wrapper = None
+    for found in parts["wrapper"]:
+        other = Wrapper(**json.loads(found))
+        if wrapper is None:
+            wrapper = other
+        else:
+            wrapper.merge(other)
+    return pd.DataFrame({"host": [parts["host"].iloc[0]], "wrapper": [json.dumps(asdict(wrapper))]})
 
 
 def wrappers(pages: DataFrame, tree: int = 64) -> DataFrame:
-    """(host, wrapper, sizes) inferred from all pages (host, html) of each host. Tasks fold the
+    """(host, wrapper) inferred from all pages (host, html) of each host. Tasks fold the
     pages they read into one wrapper per host, and these are merged in two steps, so a host with
     most pages is spread over `tree` tasks first."""
-    schema = "host string, part int, wrapper string, sizes string"
 
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, tuple[list, dict[str, int], set[str]]] = {}
+        known: dict[str, Wrapper] = {}
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"], strict=True):
-                found = template(page)
-                wrapper, sizes, seen = known.setdefault(host, (found, defaultdict(int), set()))
-                for path, text in blocks(page):
-                    sizes[path] += len(text)
-                key = json.dumps(found)
-                if key not in seen:
-                    seen.add(key)
-                    known[host] = aligned(wrapper, found), sizes, seen
-        for host, (wrapper, sizes, _) in known.items():
-            yield pd.DataFrame({"host": [host], "part": [zlib.crc32(json.dumps(sizes).encode()) % tree], "wrapper": [json.dumps(wrapper)], "sizes": [json.dumps(sizes)]})
-
-    parts = pages.mapInPandas(infer, schema)
-    some = parts.groupBy("host", "part").applyInPandas(_merged, "host string, wrapper string, sizes string")
-    return some.groupBy("host").applyInPandas(_merged, "host string, wrapper string, sizes string")
+                found = Wrapper.of(page)
+                if host in known:
+                    known[host].merge(found)
+                else:
+                    known[host] = found
+        for host, wrapper in known.items():
+            found = json.dumps(asdict(wrapper))
+            yield pd.DataFrame({"host": [host], "part": [zlib.crc32(found.encode()) % tree], "wrapper": [found]})
+
+    parts = pages.mapInPandas(infer, "host string, part int, wrapper string")
+    some = parts.groupBy("host", "part").applyInPandas(_merged, "host string, wrapper string")
+    return some.groupBy("host").applyInPandas(_merged, "host string, wrapper string")
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) per row of `pages` (page_id, url, html): the main text, empty
     if there is none. Pages without a host in their URL share one wrapper; a null html is an
-    empty page."""
+    empty page, and repeated rows are read as often as they come."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            regions = [main_region(json.loads(w), json.loads(s)) for w, s in zip(batch["wrapper"], batch["sizes"], strict=True)]
-            yield pd.DataFrame({"host": batch["host"], "region": regions})
+            found = [Wrapper(**json.loads(w)) for w in batch["wrapper"]]
+            yield pd.DataFrame(
+                {"host": batch["host"], "n": [w.pages for w in found], "region": [w.main_region() for w in found], "template": [list(w.template_texts()) for w in found]}
+            )
 
-    regions = saved(wrappers(rows.select("host", "html")).mapInPandas(choose, "host string, region string"))
+    chosen = saved(wrappers(rows.select("host", "html")).mapInPandas(choose, "host string, n long, region string, template array<string>"))
 
     @F.pandas_udf("string")
-    def read(page: pd.Series, region: pd.Series) -> pd.Series:
-        return pd.Series([main_text(p, r or "") for p, r in zip(page, region, strict=True)], dtype=object)
+    def read(page: pd.Series, region: pd.Series, template: pd.Series) -> pd.Series:
+        return pd.Series([main_text(p, r, set(t)) for p, r, t in zip(page, region, template, strict=True)], dtype=object)
 
-    found = rows.join(regions, "host", "left").select("page_id", "url", read("html", "region").alias("text"))
+    placed = spread_join(rows, chosen, ["host"], ["page_id", "url"], carry=["region", "template"], most=1000)
+    found = placed.select("page_id", "url", read("html", "region", "template").alias("text"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

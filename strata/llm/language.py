@@ -24,7 +24,9 @@ class NothingToLearn(ValueError):
     """There is no labelled text with letters."""
 
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Number signs that are no digits, such as fractions; regular expressions count them as letters.
+_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_LETTERS = re.compile(rf"[^\W\d_{_NUMBERS}]+")
 UNKNOWN = "und"
 #: Powers of two: the numbers of letters for which a cross-entropy limit is held.
 _LENGTHS = np.arange(1, 15)
@@ -277,9 +279,13 @@ def in_known_languages(docs: DataFrame, text_col: str = "text", lang_col: str =
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; `held_out` marks
-    the last quarter, on which accuracy can be measured."""
+    the last quarter, on which accuracy can be measured. If no document teaches a language, none is known:
+    every text is 'und', with score 0."""
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    model = train(docs.where(~held_out), "text", "lang", "doc_id")
-    found = docs.select("doc_id", held_out.alias("held_out"), predictor(spark, model)(F.col("text")).alias("found"))
+    try:
+        language = predictor(spark, train(docs.where(~held_out), "text", "lang", "doc_id"))(F.col("text"))
+    except NothingToLearn:
+        language = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("cross_entropy"), F.lit(True).alias("rejected"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.cross_entropy", "found.rejected")

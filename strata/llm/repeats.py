@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.batches import read_table, saved, spans_by_size
+from strata.llm.batches import read_table, saved, spans_by_size, spread_join
 
 #: Bytes that two texts have to share before their surroundings are compared.
 CORE = 64
@@ -222,15 +222,16 @@ def repeated_spans(docs: DataFrame, length: int = 200, text_col: str = "text") -
             yield pd.DataFrame({"key": key, "place": columns[0], "core": columns[1], "around": columns[2]})
 
     found = texts.mapInPandas(cut, "key long, place long, core long, around long")
-    cores = found.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    hits = found.join(cores, "core").groupBy("key", "place", "core", "around").agg(F.count(F.lit(1)).alias("times"))
-    hits = saved(hits)
+    cores = saved(found.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    hits = spread_join(found, cores, ["core"], ["key", "place"], most=SHARD)
+    hits = saved(hits.groupBy("key", "place", "core", "around", "shard").agg(F.count(F.lit(1)).alias("times")).drop("shard"))
     # of equal surroundings one stands for all
     kinds = saved(hits.groupBy("core", "around").agg(F.sum("times").alias("n"), F.min(F.struct("key", "place")).alias("first")))
-    whole = hits.join(kinds.where("n > 1").select("core", "around"), ["core", "around"])
+    whole = spread_join(hits, kinds.where("n > 1").select("core", "around", "n"), ["core", "around"], ["key", "place"], most=SHARD)
     whole = whole.select("key", F.greatest(F.col("place") - side, F.lit(0)).alias("start"), (F.col("place") + length).alias("end"))
     mixed = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
-    asked = kinds.join(mixed.select("core"), "core").select("first.key", "first.place", "core", (F.col("n") == 1).alias("open"))
+    asked = spread_join(kinds, saved(mixed.select("core", F.col("kinds").alias("n"))), ["core"], ["around"], most=SHARD)
+    asked = asked.select("first.key", "first.place", "core", (F.col("n") == 1).alias("open"))
     edges = _edges(texts, asked, length)
     return whole.unionByName(edges)
 

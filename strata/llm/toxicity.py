@@ -30,19 +30,22 @@ def _with_inputs(rows: DataFrame, earlier: list[str]) -> DataFrame:
 
 def _with_chance(rows: DataFrame, model: LogisticRegressionModel, earlier: list[str], name: str) -> DataFrame:
     scored = model.transform(_with_inputs(rows, earlier))
-    return scored.withColumn(name, vector_to_array("probability")[1]).drop("_inputs", "rawPrediction", "probability", "prediction")
+    return scored.withColumn(name, vector_to_array("_chances")[1]).drop("_inputs", "_margins", "_chances", "_class")
 
 
 @dataclass
 class Chain:
-    """The vocabulary, and one model per category in order."""
+    """The vocabulary, and one model per category in order. A chain that had no rows to learn from has
+    neither, and gives every category no chance."""
 
-    words: CountVectorizerModel
+    words: CountVectorizerModel | None
     categories: list[str]
     models: list[LogisticRegressionModel]
 
     def predict(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """`docs` with a chance between 0 and 1 in a column p_<category> per category."""
+        if not self.words:
+            return docs.withColumns({f"p_{category}": F.lit(0.0) for category in self.categories})
         rows, earlier = self.words.transform(docs.withColumn("_distinct", distinct_words(F.col(text_col)))), []
         for category, model in zip(self.categories, self.models, strict=True):
             rows = _with_chance(rows, model, earlier, f"p_{category}")
@@ -64,7 +67,9 @@ def learn(
 
     About `sample_rows` rows are used, chosen by a hash of their id, with whole texts. The
     penalty on absolute weights leaves weight only to words that tell, so that the many other
-    words of a long text don't add up. Rows with a null label or id are left out.
+    words of a long text don't add up. Rows with a null label or id are left out. Of the words
+    the `vocabulary` most common ones of the sample count that occur in at least 5 of its texts:
+    rarer ones tell the models nothing that they could trust.
     """
     known = labelled.dropna(subset=[id_col, *categories])
     total = known.count()
@@ -74,11 +79,13 @@ def learn(
         distinct_words(F.col(text_col)).alias("_distinct"), F.pmod(F.xxhash64(F.col(id_col), F.lit(1)), F.lit(folds)).alias("_fold"), *[F.col(c).cast("double").alias(c) for c in categories]
     )
     rows = saved(rows)
+    if rows.where(F.size("_distinct") > 0).isEmpty():
+        return Chain(None, categories, [])
     counter = CountVectorizer(inputCol="_distinct", outputCol="_words", vocabSize=vocabulary, minDF=min(5, max(total, 1)), binary=True)
     words = counter.fit(rows)
     rows, earlier, models = words.transform(rows).drop("_distinct"), [], []
     for category in categories:
-        fit = LogisticRegression(featuresCol="_inputs", labelCol=category, regParam=penalty, elasticNetParam=1.0, maxIter=25, tol=1e-4).fit
+        fit = LogisticRegression(featuresCol="_inputs", labelCol=category, regParam=penalty, elasticNetParam=1.0, maxIter=25, tol=1e-4, rawPredictionCol="_margins", probabilityCol="_chances", predictionCol="_class").fit
         models.append(fit(_with_inputs(rows, earlier)))
         if category != categories[-1]:
             parts = []

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -56,6 +57,8 @@ def parse(member: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _stored(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path there. Spark's names for S3 are known too."""
+    path = re.sub(r"^s3[an]://", "s3://", path)
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
 
@@ -104,10 +107,13 @@ def read_records(selected: DataFrame, folder: str, digests_only: bool = False) -
     payload_digest and payload (the bytes stored with the record; none for a revisit).
 
     Ranges are sorted by file and offset, and neighbouring ones are read at once, up to
-    READ_BYTES. An archive's ranges are split by place, so several tasks can share a large one.
+    READ_BYTES. An archive's ranges are split by place, so several tasks can share a large one. There are
+    as many tasks as the records' size asks for, although the ranges themselves are small.
     """
     part = F.floor(F.col("start") / (16 * READ_BYTES))
-    ranges = selected.select("file", "start", "length", part.alias("part")).repartition("file", "part").sortWithinPartitions("file", "start")
+    size = selected.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = 1 + max(size // (16 * READ_BYTES), min(size // READ_BYTES, selected.sparkSession.sparkContext.defaultParallelism))
+    ranges = selected.select("file", "start", "length", part.alias("part")).repartition(tasks, "file", "part").sortWithinPartitions("file", "start")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = _stored(folder)

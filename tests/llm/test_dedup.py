@@ -4,8 +4,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import repeats
+from strata.llm.batches import spread_join
 from strata.llm.components import connected_components
 from strata.llm.decontamination import canonical, contaminated, occurrence_distance, without_contaminated
 from strata.llm.repeats import document_repeats, remove_repeats, repeated_spans, suffix_array
@@ -148,3 +150,31 @@ def test_leaks_within_the_budget_are_found(spark):
         assert sorted((r.doc_id, r.item_id, r.distance > 0) for r in found) == [(1, 10, False), (2, 10, True)]
     assert contaminated(docs, items.limit(0)).count() == 0
     assert sorted(str(r.doc_id) for r in without_contaminated(docs, items).collect()) == ["3", "4", "5", "None"]
+
+
+def test_all_leaks_equal_those_of_a_plain_search(spark):
+    rng = random.Random(8)
+    items = {n: " ".join(rng.choices(["ab", "ba", "c", "cab"], k=k)) for n, k in enumerate([1, 1, 2, 5, 12, 14, 16, 20])}
+    docs = {n: " ".join(rng.choices(["ab", "ba", "c", "cab", "abc"], k=k)) for n, k in enumerate(rng.choices(range(80), k=120))}
+    for n in range(0, 120, 3):  # texts with an item in them, edited here and there
+        found = list(items[rng.randrange(3, 8)])
+        for i in rng.sample(range(len(found)), rng.randrange(4)):
+            found[i] = rng.choice("abc")
+        docs[n] += " " + "".join(found) + " c"
+    want = set()
+    for d, text in docs.items():
+        for i, item in items.items():
+            distance = plain_distance(item, text)
+            if distance <= int(len(item) * 0.1) if len(item) >= 20 else f" {item} " in f" {text} ":
+                want.add((d, i, distance))
+    frame = spark.createDataFrame([(i, t, 1, "x") for i, t in docs.items()], DOCS)
+    found = contaminated(frame, spark.createDataFrame(list(items.items()), "item_id long, text string"), error_rate=0.1)
+    assert {tuple(r) for r in found.collect()} == want and any(distance for *_, distance in want)
+
+
+def test_common_keys_are_split(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") < 2000, 0).otherwise(F.col("id")).alias("k"), "id", F.lit("x").alias("n"))
+    counts = rows.groupBy("k").agg(F.count("*").alias("n")).where("k % 2 = 0").withColumn("extra", F.col("k") + 1)
+    found = spread_join(rows, counts, ["k"], ["id"], carry=["extra"], most=100)
+    assert found.count() == 2500 and found.where("extra != k + 1 or n != 'x'").count() == 0
+    assert found.groupBy("k", "shard").count().agg(F.max("count")).first()[0] < 200

@@ -2,13 +2,14 @@
 
 import hashlib
 import math
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from strata.llm.html_wrappers import extract, folded, template
+from strata.llm.html_wrappers import blocks, extract, folded, template
 from strata.llm.neighbours import CodeIndex, nearest
-from strata.llm.warc import joined_ranges, read_records, write_archives
+from strata.llm.warc import _stored, joined_ranges, read_records, write_archives
 
 PAGES = "page_id long, url string, html string"
 
@@ -25,6 +26,18 @@ def test_archives_give_payloads_back(spark, tmp_path):
     assert [r.page_id for r in read_records(index.where("page_id = 3"), folder).collect()] == [3]
 
 
+def test_archives_of_no_pages_and_of_repeated_rows(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a/", "<p>" * 500)] * 3, PAGES)
+    for name, rows, count in (("none", pages.limit(0), 0), ("same", pages, 3)):
+        folder = f"file://{tmp_path}/{name}"
+        found = read_records(write_archives(rows, folder), folder).collect()
+        assert len(found) == count and {r.record_type for r in found} <= {"response"}
+
+
+def test_folders_on_s3_are_known():
+    assert _stored("s3a://bucket/archive?region=eu-west-1")[1] == "bucket/archive"
+
+
 def test_neighbouring_ranges_are_read_at_once():
     assert list(joined_ranges([(0, 10), (10, 5), (10_000_000, 1)])) == [[(0, 10), (10, 5)], [(10_000_000, 1)]]
 
@@ -42,6 +55,27 @@ def test_main_text(spark):
     assert found == {k: (t, len(t)) for k, t in texts.items()}
 
 
+def test_templates_and_names_of_pages(spark):
+    """Made-up pages: each article repeats a notice in a plainly named box, and names tell of the page's state."""
+    notice = "<div class=box><p>Read this on our app</p></div>"
+    page = '<body class="single has-sidebar"><article class="post comments-open"><p>Story %s</p>' + notice + "<p>End %s</p></article><div class='site-footer'>Imprint</div></body>"
+    rows = [(i, "http://a.example/x", page % (i, i)) for i in range(4)] + [(9, "http://a.example/none", None), (3, "http://a.example/x", page % (3, 3))]
+    copies = [(20 + i, "http://copies.example/", f"<p>Same text</p><script>{i}</script>") for i in range(5)]
+    single = [(30, "http://one.example/", page % ("x", "y"))]
+    frame = spark.createDataFrame(rows + copies + single, PAGES).repartition(6)
+    found = sorted((r.page_id, r.text) for r in extract(frame).collect())
+    want = [(i, f"Story {i} End {i}") for i in (0, 1, 2, 3, 3)] + [(9, "")] + [(20 + i, "Same text") for i in range(5)] + [(30, "Story x Read this on our app End y")]
+    assert found == want
+    assert extract(frame.limit(0)).count() == 0
+
+
+def test_broken_pages_take_linear_time():
+    size, start = 1 << 20, time.monotonic()
+    for part in ("<a ", "<div>", "<a '", '<a "', "<!x ", "<script ", "</p", "<div class='a", "&amp"):
+        list(blocks(part * (size // len(part))))
+    assert time.monotonic() - start < 60
+
+
 def test_repeats_become_groups():
     assert folded(list("abababc")) == [["+", ["a", "b"]], "c"]
     assert template("<ul><li>a<li>b<li>c</ul>") == template("<ul><li>x<li>y</ul>")

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from strata.llm.language import document_languages, in_known_languages, predictor, train
 from strata.llm.sentencepiece_codec import Codec, decode_pieces, encode_texts, round_trip, token_ids
 from strata.llm.token_counts import Counter, count_tokens
-from strata.llm.toxicity import learn
+from strata.llm.toxicity import learn, toxic_documents
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -104,3 +104,28 @@ def test_toxicity_chain_on_held_out_documents(spark, sf001):
     chain = learn(docs.where("doc_id % 4 != 0"), ["odd", "toxic"], vocabulary=200)
     found = chain.predict(docs.where("doc_id % 4 = 0").unionByName(spark.createDataFrame([(None, None, 0, 0)], docs.schema)))
     assert all((r.p_toxic > 0.3) == bool(r.toxic) for r in found.collect())
+    # columns of the input may be called as those that models add
+    clashing = docs.limit(5).withColumns({"prediction": F.lit("x"), "probability": F.lit("x")})
+    assert {r.prediction for r in chain.predict(clashing).collect()} == {"x"}
+
+
+def test_tables_that_teach_nothing(spark, tmp_path):
+    empty = f"{tmp_path}/empty"
+    spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{empty}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{empty}/labels.parquet")
+    assert document_languages(spark, empty).count() == toxic_documents(spark, empty).count() == 0
+    unlabelled = f"{tmp_path}/unlabelled"
+    spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string").write.parquet(f"{unlabelled}/documents.parquet")
+    spark.createDataFrame([(2, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{unlabelled}/labels.parquet")
+    assert {(r.doc_id, r.lang_pred, r.score) for r in document_languages(spark, unlabelled).collect()} == {(1, "und", 0.0), (2, "und", 0.0)}
+    assert toxic_documents(spark, unlabelled).count() == 0
+
+
+def test_numbers_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, "plain words of a text", "en") for i in range(40)], "doc_id long, text string, lang string")
+    model = train(docs, "text", "lang", "doc_id")
+    assert list(model.predict(["\u00bd \u00b2 \u2460", "123 !?", "\u00b2 words"])["language"]) == ["und", "und", "en"]
+
+
+def test_counts_of_no_documents(spark):
+    assert count_tokens(spark.createDataFrame([], "doc_id long, text string"), BYTES).count() == 0
