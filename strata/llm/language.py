@@ -24,15 +24,22 @@ class NothingToLearn(ValueError):
     """There is no labelled text with letters."""
 
 
-#: Number signs that are no digits, such as fractions; regular expressions count them as letters.
-_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_LETTERS = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 #: Powers of two: the numbers of letters for which a cross-entropy limit is held.
 _LENGTHS = np.arange(1, 15)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def letter_runs(text: str) -> list[str]:
+    """The runs of letters of a text in lower case. Regular expressions take number signs such as
+    fractions for letters; they part words like any other sign."""
+    words = _LETTERS.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+
+
 def _hashes(grams: np.ndarray) -> np.ndarray:
     """One 64-bit hash per row of character codes."""
     out = np.full(len(grams), 1469598103934665603, np.uint64)
@@ -128,7 +135,7 @@ class LanguageModel:
 
     def pieces(self, text: str, language: str) -> pd.DataFrame:
         """length (as a power of two) and cross-entropy under `language` of a text's pieces of every length."""
-        words = _LETTERS.findall(text.lower())
+        words = letter_runs(text)
         costs, sizes = self.word_costs(words)[:, self.languages.index(language)], np.array([len(w) + 1 for w in words], int)
         starts, found = np.cumsum(sizes) - sizes, []
         for length in _LENGTHS:
@@ -164,7 +171,7 @@ class LanguageModel:
     def text_costs(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Bits per text and language, letters per text, and letters of its distinct words; a
         word that occurs often in these texts is looked up once."""
-        found = [_LETTERS.findall((t or "").lower()) for t in texts]
+        found = [letter_runs(t or "") for t in texts]
         if not any(found):
             return np.zeros((len(texts), len(self.models))), np.zeros(len(texts)), np.zeros(len(texts))
         codes, words = pd.factorize(np.array([w for ws in found for w in ws], dtype=object))
@@ -215,7 +222,7 @@ def train(docs: DataFrame, text_col: str, lang_col: str, id_col: str, docs_per_l
         for batch in batches:
             for (lang, aside), texts in batch.groupby(["lang", "aside"])["text"]:
                 for start, end in spans_by_size([len(t) for t in texts], 2_000_000):
-                    words = pd.Series([w for t in texts.iloc[start:end] for w in _LETTERS.findall(t.lower())], dtype=object).value_counts()
+                    words = pd.Series([w for t in texts.iloc[start:end] for w in letter_runs(t)], dtype=object).value_counts()
                     if len(words):
                         grams, word = word_grams(list(words.index), order)
                         keys, first, inverse = np.unique(_hashes(grams), return_index=True, return_inverse=True)
