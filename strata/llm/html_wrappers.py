@@ -265,9 +265,14 @@ def wrappers(pages: DataFrame, tree: int = 64) -> DataFrame:
 
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, Wrapper] = {}
+        covered: set[tuple[str, str]] = set()
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"], strict=True):
                 found = Wrapper.of(page)
+                key = host, _mark("", json.dumps(found.expression))
+                if key in covered:
+                    found.expression = known[host].expression
+                covered.add(key)
                 if host in known:
                     known[host].merge(found)
                 else:
