@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import combinations, islice
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -114,16 +114,17 @@ def secure_radius(place: np.ndarray, score: float) -> int:
     return int(np.searchsorted(np.cumsum(np.sort(place * place)), 2 - 2 * score + 1e-9, side="right"))
 
 
-def search_block(index: CodeIndex, own: np.ndarray, table: np.ndarray, sizes: np.ndarray, query: int, vector: np.ndarray, place: np.ndarray, k: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and cosines of the k rows of a block that are nearest to a query, or of all other
-    rows if there are fewer. The search starts with `radius` and widens until that is certain."""
+def search_block(index: CodeIndex, own: np.ndarray, table: np.ndarray, sizes: np.ndarray, query: int, vector: np.ndarray, place: np.ndarray, k: int, radius: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and cosines of the k rows of a block that are nearest to a query, among those of at least
+    cosine `floor`; rows below may be missing. The search starts with `radius` and widens until that is certain."""
+    radius = min(radius, secure_radius(place, floor))
     while True:
         near = index.within(place > 0, radius)
         near = near[own[near] != query]
         score = cosines(table[near], sizes[near], vector)
         best = np.lexsort((own[near], -score))
         best = best[np.sort(np.unique(own[near][best], return_index=True)[1])][:k]
-        needed = secure_radius(place, score[best[-1]]) if len(best) == k else min(2 * radius + 1, len(place))
+        needed = secure_radius(place, max(floor, score[best[-1]]) if len(best) == k else floor)
         if radius >= needed:
             return own[near][best], score[best]
         radius = needed
@@ -136,7 +137,7 @@ def nearest(
     bits: int = 64,
     substrings: int = 8,
     sample_rows: int = 4000,
-    block_queries: int = 4096,
+    block_rows: int = 250_000,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -145,62 +146,76 @@ def nearest(
 
     Vectors that are null or zero, hold null or non-finite components or differ in length
     from most take no part, nor do rows with a null id; a row is never its own neighbour,
-    and repeated rows count once. Codes and the first radius are learned on about `sample_rows` rows, and every row is
-    indexed, block by block where it is read. Queries go to the tasks in blocks of
-    `block_queries`.
+    and repeated rows count once. Codes and the first radius are learned on about `sample_rows` rows.
+
+    Every row is indexed, in blocks of up to about `block_rows` that each fit into one task. A block is
+    indexed once and all queries stream past it, so memory doesn't grow with their number. Every query's
+    k-th cosine within the sample tells all blocks how near a row must be to matter.
     """
     spark = vectors.sparkSession
-    schema = "query_id long, id long, score double"
-    empty = spark.createDataFrame([], f"query_id long, rank int, `{id_col}` long, score double")
     usual = vectors.agg(F.mode(F.size(vector_col)).alias("n"), F.count(vector_col).alias("rows")).first()
+    stored = {df.schema[vector_col].dataType.elementType.typeName() for df in (vectors, queries)}
+    number = "float" if stored == {"float"} else "double"
 
     def valid(rows: DataFrame) -> DataFrame:
         v = F.col(vector_col)
         fit = (F.size(v) == F.lit(usual["n"])) & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        return rows.select(F.col(id_col).cast("long").alias("id"), v.cast("array<double>").alias("v")).where(F.col("id").isNotNull() & fit & F.exists(v, lambda x: x != 0))
+        return rows.select(F.col(id_col).cast("long").alias("id"), v.cast(f"array<{number}>").alias("v")).where(F.col("id").isNotNull() & fit & F.exists(v, lambda x: x != 0))
 
-    if not usual["rows"]:
-        return empty
     rows = valid(vectors)
-    chance = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < min(1.0, sample_rows / usual["rows"]) * 1_000_000
-    sample = [r["v"] for r in rows.where(chance).select("v").toLocalIterator()]
-    if not sample:
-        return empty
-    sample = np.array(sample)
-    codes = BinaryCodes.learn(sample / np.linalg.norm(sample, axis=1)[:, None], min(bits, sample.shape[1]))
+    chance = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < min(1.0, sample_rows / max(usual["rows"], 1)) * 1_000_000
+    drawn = {r["id"]: r["v"] for r in rows.where(chance).toLocalIterator()}
+    if not drawn:
+        return spark.createDataFrame([], f"query_id long, rank int, `{id_col}` long, score double")
+    sample_ids, sample = np.array(list(drawn)), np.array(list(drawn.values()))
+    sample_sizes = lengths(sample)
+    codes = BinaryCodes.learn(sample / sample_sizes[:, None], min(bits, sample.shape[1]))
     radius = usual_radius(codes, sample, k)
-    parts = None
-    for block in _blocks(valid(queries).dropDuplicates(["id"]), block_queries):
-        sent = spark.sparkContext.broadcast(block)
-
-        def search(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
-            ids, wanted = sent.value
-            places = codes.places(wanted)
-            for batch in batches:
-                if not len(batch):
+
+    def with_floor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Queries with their k-th best cosine in the sample, or -1 if it holds fewer rows."""
+        for batch in batches:
+            floors = []
+            for query, vector in zip(batch["id"], batch["v"], strict=True):
+                score = cosines(sample, sample_sizes, vector.astype(float))[sample_ids != query]
+                floors.append(np.partition(score, -k)[-k] if len(score) >= k else -1.0)
+            yield batch.assign(floor=np.array(floors, float))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Results of each block. Its vectors come first, then the queries."""
+        current, held, block = None, [], None
+        for batch in batches:
+            for number, part in batch.groupby("block"):
+                if number != current:
+                    current, held, block = number, [], None
+                own, wanted = part[part["floor"].isna()], part[part["floor"].notna()]
+                if len(own):
+                    table = np.stack(own["v"].to_numpy())
+                    exact = table.astype(float)
+                    held.append((own["id"].to_numpy(), table, lengths(exact), codes.encode(exact)))
+                if not len(wanted) or not (held or block):
                     continue
-                own, table = batch["id"].to_numpy(), np.stack(batch["v"].to_numpy())
-                index, sizes, found = CodeIndex(codes.encode(table), substrings), lengths(table), []
-                for query, vector, place in zip(ids, wanted, places, strict=True):
-                    near, score = search_block(index, own, table, sizes, query, vector, place, k, radius)
+                if block is None:
+                    ids, table, sizes, signs = (np.concatenate(c) for c in zip(*held, strict=True))
+                    held, block = [], (CodeIndex(signs, substrings), ids, table, sizes)
+                asked, found = np.stack(wanted["v"].to_numpy()).astype(float), []
+                for query, vector, place, floor in zip(wanted["id"], asked, codes.places(asked), wanted["floor"], strict=True):
+                    near, score = search_block(*block, query, vector, place, k, radius, floor)
                     found.append(pd.DataFrame({"query_id": query, "id": near, "score": score}))
                 yield pd.concat(found, ignore_index=True)
 
-        part = rows.mapInPandas(search, schema)
-        parts = part if parts is None else parts.unionByName(part)
-    if parts is None:
-        return empty
+    blocks = max(-(-usual["rows"] // block_rows), spark.sparkContext.defaultParallelism)
+    asked = valid(queries).dropDuplicates(["id"]).mapInPandas(with_floor, f"id long, v array<{number}>, floor double")
+    everywhere = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    spread = rows.select("id", "v", F.lit(None).cast("double").alias("floor"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
+    # nulls sort first, so a block's vectors come before the queries
+    beside = spread.unionByName(everywhere).repartition(blocks, "block").sortWithinPartitions("block", F.col("floor").asc_nulls_first())
+    parts = beside.mapInPandas(search, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = parts.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
-def _blocks(queries: DataFrame, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    rows = queries.toLocalIterator()
-    while block := list(islice(rows, size)):
-        yield np.array([r["id"] for r in block]), np.array([r["v"] for r in block])
-
-
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one, among all others."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
