@@ -57,7 +57,7 @@ class CodeIndex:
     """Posting lists of a block of codes for every value of every substring."""
 
     def __init__(self, codes: np.ndarray, substrings: int):
-        self.codes = np.packbits(codes, axis=1)
+        self.codes = _words(codes)
         self.parts = np.array_split(np.arange(codes.shape[1]), substrings)
         self.lists = []
         for part in self.parts:
@@ -67,17 +67,24 @@ class CodeIndex:
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """Numbers of all codes that differ from `code` in at most `radius` bits."""
-        flips, seen = radius // len(self.parts), np.zeros(len(self.codes), bool)
+        flips, wanted = radius // len(self.parts), _words(code[None])
+        if radius >= len(code):
+            return np.arange(len(self.codes))
         if 2 * flips >= len(self.parts[0]):  # most values would be probed: comparing all codes is faster
-            seen[:] = True
-        else:
-            for part, (order, starts) in zip(self.parts, self.lists, strict=True):
-                value = int(code[part] @ (1 << np.arange(len(part))))
-                for probe in value ^ _flips(len(part), min(flips, len(part))):
-                    seen[order[starts[probe] : starts[probe + 1]]] = True
+            return np.flatnonzero(np.bitwise_count(self.codes ^ wanted).sum(axis=1, dtype=np.int64) <= radius)
+        seen = np.zeros(len(self.codes), bool)
+        for part, (order, starts) in zip(self.parts, self.lists, strict=True):
+            value = int(code[part] @ (1 << np.arange(len(part))))
+            for probe in value ^ _flips(len(part), min(flips, len(part))):
+                seen[order[starts[probe] : starts[probe + 1]]] = True
         found = np.flatnonzero(seen)
-        apart = np.bitwise_count(self.codes[found] ^ np.packbits(code)).sum(axis=1, dtype=np.int64)
-        return found[apart <= radius]
+        return found[np.bitwise_count(self.codes[found] ^ wanted).sum(axis=1, dtype=np.int64) <= radius]
+
+
+def _words(codes: np.ndarray) -> np.ndarray:
+    """Rows of bits as rows of 64-bit words."""
+    packed = np.packbits(codes, axis=1)
+    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
 
 
 @lru_cache
@@ -114,13 +121,15 @@ def secure_radius(place: np.ndarray, score: float) -> int:
     return int(np.searchsorted(np.cumsum(np.sort(place * place)), 2 - 2 * score + 1e-9, side="right"))
 
 
-def search_block(index: CodeIndex, own: np.ndarray, table: np.ndarray, sizes: np.ndarray, query: int, vector: np.ndarray, place: np.ndarray, k: int, radius: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
+def search_block(index: CodeIndex, own: np.ndarray, table: np.ndarray, sizes: np.ndarray, unit: np.ndarray, query: int, vector: np.ndarray, place: np.ndarray, k: int, radius: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
     """Ids and cosines of the k rows of a block that are nearest to a query, among those of at least
-    cosine `floor`; rows below may be missing. The search starts with `radius` and widens until that is certain."""
+    cosine `floor`; rows below may be missing. The search starts with `radius` and widens until that is certain.
+    Single-precision products with `unit`, the rows made unit length, spare most rows below `floor` the exact measure."""
     radius = min(radius, secure_radius(place, floor))
+    towards, slack = (vector / np.sqrt(vector @ vector)).astype(np.float32), 1e-6 * (len(vector) + 10)
     while True:
         near = index.within(place > 0, radius)
-        near = near[own[near] != query]
+        near = near[(unit[near] @ towards >= floor - slack) & (own[near] != query)]
         score = cosines(table[near], sizes[near], vector)
         best = np.lexsort((own[near], -score))
         best = best[np.sort(np.unique(own[near][best], return_index=True)[1])][:k]
@@ -192,24 +201,25 @@ def nearest(
                 if len(own):
                     table = np.stack(own["v"].to_numpy())
                     exact = table.astype(float)
-                    held.append((own["id"].to_numpy(), table, lengths(exact), codes.encode(exact)))
+                    size = lengths(exact)
+                    held.append((own["id"].to_numpy(), table, size, (exact / size[:, None]).astype(np.float32), codes.encode(exact)))
                 if not len(wanted) or not (held or block):
                     continue
                 if block is None:
-                    ids, table, sizes, signs = (np.concatenate(c) for c in zip(*held, strict=True))
-                    held, block = [], (CodeIndex(signs, substrings), ids, table, sizes)
+                    *columns, signs = (np.concatenate(c) for c in zip(*held, strict=True))
+                    held, block = [], (CodeIndex(signs, substrings), *columns)
                 asked, found = np.stack(wanted["v"].to_numpy()).astype(float), []
                 for query, vector, place, floor in zip(wanted["id"], asked, codes.places(asked), wanted["floor"], strict=True):
                     near, score = search_block(*block, query, vector, place, k, radius, floor)
-                    found.append(pd.DataFrame({"query_id": query, "id": near, "score": score}))
-                yield pd.concat(found, ignore_index=True)
+                    found.append((np.full(len(near), query), near, score))
+                yield pd.DataFrame(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     blocks = max(-(-usual["rows"] // block_rows), spark.sparkContext.defaultParallelism)
     asked = valid(queries).dropDuplicates(["id"]).mapInPandas(with_floor, f"id long, v array<{number}>, floor double")
     everywhere = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     spread = rows.select("id", "v", F.lit(None).cast("double").alias("floor"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
     # nulls sort first, so a block's vectors come before the queries
-    beside = spread.unionByName(everywhere).repartition(blocks, "block").sortWithinPartitions("block", F.col("floor").asc_nulls_first())
+    beside = spread.unionByName(everywhere).repartitionById(blocks, "block").sortWithinPartitions("block", F.col("floor").asc_nulls_first())
     parts = beside.mapInPandas(search, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = parts.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

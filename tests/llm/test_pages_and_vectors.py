@@ -117,3 +117,18 @@ def test_neighbours_are_complete_beside_copies(spark):
     np.fill_diagonal(score, -2)
     want = {(q, n, int(i)) for q in wanted for n, i in enumerate(np.argsort(-score[q], kind="stable")[:5], 1)}
     assert {(r.query_id, r["rank"], r.vec_id) for r in found} == want
+
+
+def test_neighbours_in_clusters_and_several_blocks(spark):
+    """Made-up vectors: tight clusters of uneven size in more dimensions than a code has bits."""
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(12, 70)) * 3
+    table = centres[np.minimum(rng.geometric(0.3, 3000), 12) - 1] + rng.normal(size=(3000, 70))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    found = nearest(vectors, vectors.where("vec_id % 50 = 0"), sample_rows=500, block_rows=300).collect()
+    unit = table / np.linalg.norm(table, axis=1)[:, None]
+    score = unit @ unit.T
+    np.fill_diagonal(score, -2)
+    want = {(q, n, int(i)) for q in range(0, 3000, 50) for n, i in enumerate(np.argsort(-score[q])[:5], 1)}
+    assert {(r.query_id, r["rank"], r.vec_id) for r in found} == want
+    assert all(abs(r.score - score[r.query_id, r.vec_id]) < 1e-12 for r in found)
