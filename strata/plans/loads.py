@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.functions.json import keep_last_of_repeated_names, line_fields, parse_variant
 from strata.functions.stamps import stamp_micros, timestamp_literal
 from strata.operators import align_to_schema, guard_non_empty, stamp_audit
-from strata.plans.bronze_audit import QUARANTINE_SCHEMA, readable_keys, split_lines
+from strata.plans.bronze_audit import QUARANTINE_SCHEMA, readable_keys, route_lines, split_lines
 from strata.plans.payloads import ingest_payloads
 from strata.plans.stages import (
     gold_counts,
@@ -168,6 +168,23 @@ def bronze_lines_to_silver(
     )
 
 
+def quarantine_bad_bronze_lines(
+    spark: SparkSession,
+    tables_dir: str,
+    run_ts: datetime | str = DEFAULT_RUN_TS,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Set aside landed lines that are malformed, lack an id or are mistyped, and load silver from the
+    clean ones alone. Returns the quarantine as stored."""
+    ws = workspace or new_workspace(spark, "quarantine")
+    clean, quarantined = route_lines(table(spark, tables_dir, "bronze_lines"), f"{ws}/clean", f"{ws}/quarantine")
+    runs = table(spark, tables_dir, "load_runs")
+    current = _current_silver(table(spark, tables_dir, "silver_history"), runs)
+    bronze = parse_bronze_lines(clean.select("line", "landed_at"))
+    silver_stage(bronze, silver_store(spark, ws), next_run_id(runs), run_ts, target=current, prefer=("landed_at",))
+    return quarantined.select("path", "line_no", "line", "reason")
+
+
 def _run_batch(feed: DataFrame, run_id: int) -> DataFrame:
     return feed.where(F.col(RUN_ID) == F.lit(run_id))
 

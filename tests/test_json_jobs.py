@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import pyarrow.parquet as pq
 import pytest
 
-from strata.plans import bronze_audit, payloads
+from strata.plans import bronze_audit, history, loads, payloads
 
 KNOWN = ["userId", "id", "title", "body", "_ingestion_time"]
 INT32 = (-(2**31), 2**31 - 1)
@@ -87,8 +87,8 @@ def test_schema_drift_and_type_errors(spark, folder):
         ), f
 
 
-def test_quarantine(spark, folder):
-    want = {}
+def test_quarantine(spark, folder, workspace):
+    want, clean = {}, set()
     for l in load(folder, "bronze_lines"):
         if l["line"].strip() == "":
             continue
@@ -102,10 +102,14 @@ def test_quarantine(spark, folder):
         ):
             reason = "bad_type"
         else:
+            clean.add(v["id"])
             continue
         want[(l["path"], l["line_no"])] = (l["line"], reason)
-    got = {(r.path, r.line_no): (r.line, r.reason) for r in bronze_audit.quarantine_bad_bronze_lines(spark, folder).collect()}
+    got = {(r.path, r.line_no): (r.line, r.reason) for r in loads.quarantine_bad_bronze_lines(spark, folder, workspace=workspace).collect()}
     assert got == want
+    before = [r.id for r in history.read_current_table(spark, folder).select("id").collect()]
+    after = [r.id for r in loads.silver_store(spark, workspace).current().select("id").collect()]
+    assert set(after) == set(before) | clean and after.count(None) == before.count(None)
 
 
 def test_file_inventory_and_late_files(spark, folder):
