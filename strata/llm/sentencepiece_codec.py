@@ -192,9 +192,10 @@ def codec(model_file: str) -> Codec:
     return _codecs[model_file]
 
 
-def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
-    """`docs` with a column `pieces`: an array of (id, begin, end) with byte offsets into the
-    text's UTF-8 form. Null and empty texts have no pieces."""
+def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", into: str = "pieces") -> DataFrame:
+    """`docs` with a new column `into`: an array of (id, begin, end) with byte offsets into the
+    text's UTF-8 form. Null and empty texts have no pieces. An older column of that name is replaced; `into` can
+    name another one."""
 
     @F.pandas_udf("array<struct<id: int, begin: long, end: long>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -202,18 +203,19 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text") -> Da
             found = map(codec(model_file).encode, texts)
             yield pd.Series([[{"id": i, "begin": b, "end": e} for i, b, e in zip(x.ids, x.begins.tolist(), x.ends.tolist(), strict=True)] for x in found])
 
-    return docs.withColumn("pieces", pieces(F.col(text_col)))
+    return docs.withColumn(into, pieces(F.col(text_col)))
 
 
-def decode_pieces(docs: DataFrame, model_file: str, ids: str = "pieces.id") -> DataFrame:
-    """`docs` with a column `decoded`: the text that an array of piece ids stands for."""
+def decode_pieces(docs: DataFrame, model_file: str, ids: str = "pieces.id", into: str = "decoded") -> DataFrame:
+    """`docs` with a new column `into`: the text that an array of piece ids stands for. An
+    older column of that name is replaced; `into` can name another one."""
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for arrays in batches:
             yield pd.Series([codec(model_file).decode([int(i) for i in a]) if a is not None else None for a in arrays], dtype=object)
 
-    return docs.withColumn("decoded", decoded(F.col(ids)))
+    return docs.withColumn(into, decoded(F.col(ids)))
 
 
 def round_trip(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

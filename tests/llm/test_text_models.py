@@ -53,6 +53,10 @@ def test_encoding_frames(spark):
     docs = spark.createDataFrame([(1, "Hello  wörld", 5), (2, None, 5), (None, "", 5), (1, "Hello  wörld", 5)], "doc_id long, text string, n_tokens int")
     back = decode_pieces(encode_texts(docs, PIECES), PIECES)
     assert [r.decoded for r in back.collect()] == ["Hello  wörld", "", "", "Hello  wörld"]
+    own = docs.selectExpr("*", "'mine' AS pieces", "'mine' AS decoded")
+    beside = decode_pieces(encode_texts(own, PIECES, into="found"), PIECES, "found.id", into="back").collect()
+    assert [(r.pieces, r.decoded, r.back) for r in beside] == [("mine", "mine", r.decoded) for r in back.collect()]
+    assert decode_pieces(encode_texts(own, PIECES), PIECES).collect() == back.select("doc_id", "text", "n_tokens", "pieces", "decoded").collect()
     assert [(r.n_bytes, r.n_tokens > 0) for r in round_trip(docs, PIECES).collect()] == [(13, True), (0, False), (0, False), (13, True)]
     assert all(r.lossless and len(r.ids) == r.n_tokens for r in token_ids(docs, PIECES).collect())
     assert token_ids(docs.limit(0), PIECES).count() == round_trip(docs.limit(0), PIECES).count() == 0
