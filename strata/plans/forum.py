@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strata.functions.stamps import stamp_micros, stamp_to_timestamp, timestamp_literal, utc_date
 from strata.operators import guard_non_empty
 from strata.operators.transforms import clean_body, clean_title
-from strata.plans.near_duplicates import near_duplicate_groups
+from strata.plans.near_duplicates import merged, near_duplicate_groups
 from strata.sources.catalog import table
 from strata.sources.workspace import new_workspace
 
@@ -60,9 +60,9 @@ def forum_feed_to_gold(
     groups = near_duplicate_groups(silver.select("id", text.alias("text")), "id", "text").select("id", "group_id")
     stamp = stamp_micros("_ingestion_time")
     first = F.min(F.struct(stamp.isNull().alias("unknown"), stamp.alias("stamp"), "id"))["id"]
-    originals = groups.join(silver, "id").groupBy("group_id").agg(first.alias("original"))
-    reposts = groups.join(originals, "group_id").where("id <> original").select("id", F.lit(1).alias("repost"))
-    counts = silver.join(reposts, "id", "left").groupBy(F.col("userId").alias("user_id")).agg(
+    originals = merged(groups, silver, "id").groupBy("group_id").agg(first.alias("original"))
+    reposts = merged(groups, originals, "group_id").where("id <> original").select("id", F.lit(1).alias("repost"))
+    counts = merged(silver, reposts, "id", "left").groupBy(F.col("userId").alias("user_id")).agg(
         F.count(F.lit(1)).alias("post_count"), F.count(F.when(F.col("repost").isNull(), 1)).alias("original_count"), F.count("repost").alias("repost_count")
     )
     counts.withColumn("calculated_at", timestamp_literal(run_ts)).write.mode("overwrite").parquet(f"{ws}/gold")

@@ -5,8 +5,7 @@ of their rarest n-grams, so only posts that share one are candidates; what many
 such as a standard reply that they quote, makes none. Equal texts are represented by
 one. Candidates are first compared with three posts per n-gram, which joins large groups of
 variants without comparing all pairs; then those that are still in different groups are compared with each
-other. So no link between groups is missed. Groups are the connected components of the links, found by
-passing on the smallest id, and the label of each label, until nothing changes.
+other. So no link between groups is missed. Groups are the connected components of the links.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.components import connected_components
 from strata.plans.history import current_silver
 from strata.sources.workspace import stored
 
@@ -21,13 +21,15 @@ from strata.sources.workspace import stored
 def shingles(text: Column, n: int = 5) -> Column:
     """Distinct lower-case word n-grams of a text (the whole text when shorter).
 
-    The n-grams are built by zipping n shifted slices of the word array, so the word
-    split runs a fixed number of times per text, not once per n-gram.
+    The n-grams are built by zipping n shifted slices of the word array.
     """
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    count = F.greatest(F.size(words) - (n - 1), F.lit(1))
-    parts = [F.slice(words, k + 1, count) for k in range(n)]
-    zipped = F.arrays_zip(*parts)
+
+    def shifted(w: Column) -> Column:
+        return F.arrays_zip(*[F.slice(w, k + 1, F.greatest(F.size(w) - (n - 1), F.lit(1))) for k in range(n)])
+
+    # the word array is bound to a name, so that the text is split once
+    zipped = F.transform(F.array(words), shifted)[0]
     grams = F.transform(zipped, lambda z: F.concat_ws(" ", *[z[str(k)] for k in range(n)]))
     return F.array_distinct(F.filter(grams, lambda g: g != F.lit("")))
 
@@ -36,19 +38,16 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
+def merged(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A join of two tables that both grow with the posts. Their files are so small for their rows that
+    Spark would send many of them whole through the driver to every executor; a merge join never does."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _components(links: DataFrame) -> DataFrame:
     """(id, label) for every id of `links` (id, rep): the smallest id it is linked to, over others too."""
-    edges = links.unionByName(links.select(F.col("rep").alias("id"), F.col("id").alias("rep")))
-    labels = stored(edges.select("id").distinct().withColumn("label", F.col("id")))
-    while True:
-        pushed = edges.join(labels.withColumnRenamed("id", "rep"), "rep").select("id", "label")
-        low = stored(labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label")))
-        further = low.select(F.col("id").alias("label"), F.col("label").alias("next"))
-        new = stored(low.join(further, "label").select("id", F.least("label", "next").alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if not changed:
-            return labels
+    found = connected_components(links.select("id", "rep"), join="merge", store=stored).select(F.col("node").alias("id"), F.col("root").alias("label"))
+    return stored(found.unionByName(found.select(F.col("label").alias("id"), "label").distinct()))
 
 
 def _rare_grams(sets: DataFrame, threshold: float) -> DataFrame:
@@ -61,7 +60,7 @@ def _rare_grams(sets: DataFrame, threshold: float) -> DataFrame:
     grams = sets.select("id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     in_order = F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "gram")))
-    ranked = grams.join(shared, "gram", "left").groupBy("id", "size").agg(in_order.alias("grams"))
+    ranked = merged(grams, shared, "gram", "left").groupBy("id", "size").agg(in_order.alias("grams"))
 
     def rarest(share: float) -> Column:
         return (F.col("size") - F.ceil(F.col("size") * share - 1e-9) + 1).cast("int")
@@ -75,32 +74,32 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, threshold
     similarity of another id's, linked transitively; group_id is the group's smallest id.
     Similarity is that of the texts' sets of `words` words in a row. Texts without a word are in no group."""
     grams = F.transform(shingles(F.col(text_col), words), lambda gram: F.xxhash64(gram))
-    texts = docs.select(F.col(id_col).alias("id"), F.array_sort(grams).alias("grams")).where(F.size("grams") > 0)
-    texts = texts.withColumn("key", F.sha1(F.array_join("grams", ",")))
+    texts = docs.select(F.col(id_col).alias("id"), F.array_sort(grams).alias("grams"))
+    texts = stored(texts.withColumn("key", F.sha1(F.array_join("grams", ",")))).where(F.size("grams") > 0)
     sets = stored(texts.groupBy("key").agg(F.min("id").alias("id"), F.any_value("grams").alias("grams")))
-    copies = texts.select("id", "key").join(sets.select("key", F.col("id").alias("rep")), "key").where("id != rep").select("id", "rep")
+    copies = merged(texts.select("id", "key"), sets.select("key", F.col("id").alias("rep")), "key").where("id != rep").select("id", "rep")
     rare = stored(_rare_grams(sets, threshold))
 
     def similar(pairs: DataFrame) -> DataFrame:
         a, b = sets.select("id", F.col("grams").alias("a")), sets.select(F.col("id").alias("rep"), F.col("grams").alias("b"))
-        both = pairs.select("id", "rep").distinct().join(a, "id").join(b, "rep")
+        both = merged(merged(pairs.select("id", "rep").distinct(), a, "id"), b, "rep")
         return both.where(jaccard(F.col("a"), F.col("b")) >= threshold).select("id", "rep")
 
     picks = F.array(*[F.min_by("id", F.xxhash64("id", F.lit(n))) for n in range(3)])
     reps = rare.where("short").groupBy("gram").agg(F.array_distinct(picks).alias("reps")).select("gram", F.explode("reps").alias("rep"))
-    links = stored(copies.unionByName(similar(rare.join(reps, "gram").where("id != rep"))))
+    links = stored(copies.unionByName(similar(merged(rare, reps, "gram").where("id != rep"))))
     labels = _components(links)
 
-    placed = rare.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    placed = merged(rare, labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     mixed = placed.groupBy("gram").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed").select("gram")
-    placed = stored(placed.join(mixed, "gram"))
+    placed = stored(merged(placed, mixed, "gram"))
     smaller = placed.where("short").select("gram", F.col("id").alias("rep"), F.col("size").alias("rep_size"), F.col("label").alias("rep_label"))
-    apart = placed.join(smaller, "gram").where("label != rep_label and rep_size <= size").where(F.col("rep_size") >= F.col("size") * threshold - 1e-9)
+    apart = merged(placed, smaller, "gram").where("label != rep_label and rep_size <= size").where(F.col("rep_size") >= F.col("size") * threshold - 1e-9)
     missed = stored(similar(apart))
     if not missed.isEmpty():
         labels = _components(links.unionByName(missed))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
+    return merged(labels, sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
 
 
 def near_duplicate_posts(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:

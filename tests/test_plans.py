@@ -3,7 +3,7 @@ Python per row."""
 
 
 
-from strata.plans import bronze_audit, feed, history, loads, payloads, runs
+from strata.plans import bronze_audit, feed, history, loads, near_duplicates, payloads, runs
 from strata.plans.feed import folder_date_between
 from strata.schemas import BRONZE_READ_SCHEMA, SILVER_SCHEMA
 from strata.sources.bronze import read_bronze, write_bronze
@@ -32,6 +32,17 @@ def test_bronze_date_filter_prunes_folders(spark, workspace):
     assert df.count() == 3
 
 
+def test_near_duplicates_send_no_table_through_the_driver(spark, monkeypatch):
+    plans, stored = [], near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda df: (plans.append(plan(df)), stored(df))[1])
+    # made-up posts: 1 and 2 are equal, 3 has one more word, 4 is unlike them
+    text = " ".join(f"w{n}" for n in range(40))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"{text} more"), (4, "something else")], "id long, text string")
+    groups = near_duplicates.near_duplicate_groups(docs, "id", "text")
+    assert sorted(map(tuple, groups.collect())) == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]
+    assert len(plans) > 4 and not any("Broadcast" in p for p in [*plans, plan(groups)])
+
+
 def test_as_of_read_prunes_runs(spark, workspace):
     store = SnapshotTable(spark, f"{workspace}/silver", SILVER_SCHEMA)
     rows = spark.createDataFrame([(1, 1, "a", None, "s", None)], SILVER_SCHEMA)
