@@ -32,6 +32,13 @@ def test_bronze_date_filter_prunes_folders(spark, workspace):
     assert df.count() == 3
 
 
+def test_filtered_bronze_lines_are_parsed_once(spark, workspace):
+    write_bronze(spark.createDataFrame([('{"id":1}', "2024", "03", "09"), ("{", "2024", "03", "09")], "record string, year string, month string, day string"), f"{workspace}/b")
+    df = read_bronze(spark, f"{workspace}/b", BRONZE_READ_SCHEMA)
+    assert sorted(df.select("id", "day").collect(), key=str) == [(1, 9), (None, 9)]
+    assert plan(df.where("id is not null")).count("from_json(") == 1
+
+
 def test_near_duplicates_send_no_table_through_the_driver(spark, monkeypatch):
     plans, stored = [], near_duplicates.stored
     monkeypatch.setattr(near_duplicates, "stored", lambda df: (plans.append(plan(df)), stored(df))[1])
